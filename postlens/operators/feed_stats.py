@@ -179,3 +179,105 @@ def stream_report(second_stats: DataFrame, second_tags: DataFrame) -> DataFrame:
                           F.expr("words div posts").alias("avg_words"),
                           F.coalesce("top_tags", empty).alias("top_tags")))
     return per_second.unionByName(per_window)
+
+
+# ---------------------------------------------------------------- authors, lag
+
+def _panes(df: DataFrame, keys: list[str], aggs: list[Column]) -> DataFrame:
+    """Merge pane partials of all micro-batches."""
+    return df.groupBy("pane_us", *keys).agg(*aggs)
+
+
+def top_posters_per_window(pane_user_posts: DataFrame, k: int = TOP_K) -> DataFrame:
+    panes = _panes(pane_user_posts, ["user_id"], [F.sum("posts").alias("posts")])
+    counts = to_windows(panes, "pane_us", ["user_id"], [F.sum("posts").alias("posts")])
+    return (top_k(counts, ["window_start"], [F.desc("posts"), F.asc("user_id")], k)
+            .select("window_start", "window_end", "rank", "user_id", "posts"))
+
+
+def arrival_lag_per_window(pane_lag: DataFrame) -> DataFrame:
+    merged = [F.sum("posts").alias("posts"), F.sum("timed").alias("timed"),
+              F.sum("late").alias("late"), F.max("max_lag_s").alias("max_lag_s")]
+    return (to_windows(_panes(pane_lag, [], merged), "pane_us", [], merged)
+            .select("window_start", "window_end", "posts", "timed", "late", "max_lag_s"))
+
+
+def trending_hashtags(second_tags: DataFrame, k: int = TOP_K,
+                      lag_s: int = LENGTH_S) -> DataFrame:
+    """Per window, the tags whose count grew most against the window
+    ``lag_s`` seconds earlier (an equi-join on tag and shifted start)."""
+    cur = to_windows(pane_tag_counts(second_tags), "pane_us", ["tag"], [F.sum("n").alias("n")])
+    prev = cur.select((F.col("window_start_us") + lag_s * SECOND_US).alias("window_start_us"),
+                      "tag", F.col("n").alias("n_prev"))
+    joined = (cur.join(prev, ["window_start_us", "tag"], "left")
+              .withColumn("n_prev", F.coalesce("n_prev", F.lit(0)).cast("long"))
+              .withColumn("growth", F.col("n") - F.col("n_prev")))
+    return (top_k(joined, ["window_start"], [F.desc("growth"), F.asc("tag")], k)
+            .select("window_start", "window_end", "rank", "tag", "n", "n_prev", "growth"))
+
+
+# ---------------------------------------------------------------- sketches
+
+def approx_distinct_users_per_window(pane_users_hll: DataFrame) -> DataFrame:
+    """Window author counts from unions of per-pane HLL sketches."""
+    merged = [F.sum("posts").alias("posts"), F.hll_union_agg("users").alias("users")]
+    return (to_windows(_panes(pane_users_hll, [], merged), "pane_us", [], merged)
+            .select("window_start", "window_end", "posts",
+                    F.hll_sketch_estimate("users").alias("users_est")))
+
+
+def approx_distinct_tags_per_window(pane_tags_hll: DataFrame) -> DataFrame:
+    merged = [F.hll_union_agg("tags").alias("tags")]
+    return (to_windows(_panes(pane_tags_hll, [], merged), "pane_us", [], merged)
+            .select("window_start", "window_end",
+                    F.hll_sketch_estimate("tags").alias("tags_est")))
+
+
+def approx_char_quantiles_per_window(pane_lengths: DataFrame,
+                                     quantiles=(0.5, 0.9, 0.99)) -> DataFrame:
+    """Length quantiles per window from merged length histograms.
+
+    The histogram per pane is exact and has at most one row per distinct
+    length, so each window's cumulative distribution is small; the value at
+    rank ceil(q * posts) is exact (well within the allowed rank error).
+    """
+    merged = [F.sum("posts").alias("posts")]
+    hist = to_windows(_panes(pane_lengths, ["n_chars"], merged), "pane_us", ["n_chars"], merged)
+    w = Window.partitionBy("window_start").orderBy("n_chars")
+    cum = (hist.withColumn("cum", F.sum("posts").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+           .withColumn("total", F.sum("posts").over(Window.partitionBy("window_start"))))
+    picks = []
+    for q, name in zip(quantiles, ("p50", "p90", "p99")):
+        target = F.greatest(F.ceil(F.col("total") * F.lit(q)), F.lit(1))
+        picks.append(F.min(F.when(F.col("cum") >= target, F.col("n_chars"))).cast("int").alias(name))
+    return (cum.groupBy("window_start", "window_end")
+            .agg(F.max("total").alias("posts"), *picks)
+            .select("window_start", "window_end", "posts", "p50", "p90", "p99"))
+
+
+def approx_top_hashtags(pane_tag_summary: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Per window, the tags with the largest count upper bounds.
+
+    Each piece (pane and micro-batch) keeps exact counts of its top tags and
+    a residual r, an upper bound for any tag it left out.  For a window,
+    ``n_est = sum of kept counts + sum of r over pieces that left the tag
+    out``, so ``n <= n_est <= n + sum(r)``; since r <= piece total / (kept + 1),
+    the error is at most N / (kept + 1).
+    """
+    tops = pane_tag_summary.where(F.col("tag").isNotNull())
+    pieces = pane_tag_summary.where(F.col("tag").isNull())
+    per_tag = to_windows(tops, "pane_us", ["tag"],
+                         [F.sum("n").alias("lower"), F.sum("residual").alias("res_in")])
+    per_window = to_windows(pieces, "pane_us", [],
+                            [F.sum("residual").alias("res_all"), F.sum("total").alias("total")])
+    est = (per_tag.join(per_window.select("window_start_us", "res_all"), "window_start_us")
+           .withColumn("n_est", (F.col("lower") + F.col("res_all") - F.col("res_in")).cast("long")))
+    return (top_k(est, ["window_start"], [F.desc("n_est"), F.asc("tag")], k)
+            .select("window_start", "window_end", "rank", "tag", "n_est"))
+
+
+def window_sentiment_share(pane_sentiment: DataFrame) -> DataFrame:
+    merged = [F.sum("posts").alias("posts"), F.sum("positive").alias("positive")]
+    return (to_windows(_panes(pane_sentiment, [], merged), "pane_us", [], merged)
+            .select("window_start", "window_end", "posts", "positive",
+                    (F.col("positive") / F.col("posts")).alias("share")))

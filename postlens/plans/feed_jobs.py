@@ -13,9 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators import feed as fd
+from postlens.operators import feed_analytics as fa
 from postlens.operators import feed_stats as st
 from postlens.session import fresh_dir
 from postlens.sources.tables import read_feed, table_path
+from postlens.streaming import landing
 from postlens.streaming.partials import stream_partials
 
 
@@ -90,8 +92,13 @@ def batch_preview(spark, data_dir):
 
 
 def batch_result_sink(spark, data_dir):
-    return st.batch_result_table(
-        feed_partials(spark, data_dir, ["second_stats"])["second_stats"])
+    """Stream per-second partials, then write the per-second result table
+    (one row per second) and read it back."""
+    out = fresh_dir(spark, "batch-results")
+    parts = stream_partials(spark, table_path(data_dir, "feed_posts"), f"{out}/partials",
+                            ["second_stats"])
+    st.batch_result_table(parts["second_stats"]).write.parquet(f"{out}/seconds")
+    return spark.read.parquet(f"{out}/seconds")
 
 
 # ------------------------------------------------------------- per window
@@ -119,3 +126,91 @@ def window_top_hashtags(spark, data_dir):
 def stream_report(spark, data_dir):
     p = feed_partials(spark, data_dir, ["second_stats", "second_tags"])
     return st.stream_report(p["second_stats"], p["second_tags"])
+
+
+# ------------------------------------------------------------- authors, lag, trends
+
+def top_posters_per_window(spark, data_dir):
+    p = feed_partials(spark, data_dir, ["pane_user_posts"])
+    return st.top_posters_per_window(p["pane_user_posts"])
+
+
+def arrival_lag_per_window(spark, data_dir):
+    return st.arrival_lag_per_window(feed_partials(spark, data_dir, ["pane_lag"])["pane_lag"])
+
+
+def trending_hashtags(spark, data_dir):
+    return st.trending_hashtags(feed_partials(spark, data_dir, ["second_tags"])["second_tags"])
+
+
+# ------------------------------------------------------------- approximate
+
+def approx_distinct_users_per_window(spark, data_dir):
+    p = feed_partials(spark, data_dir, ["pane_users_hll"])
+    return st.approx_distinct_users_per_window(p["pane_users_hll"])
+
+
+def approx_distinct_tags_per_window(spark, data_dir):
+    p = feed_partials(spark, data_dir, ["pane_tags_hll"])
+    return st.approx_distinct_tags_per_window(p["pane_tags_hll"])
+
+
+def approx_char_quantiles_per_window(spark, data_dir):
+    p = feed_partials(spark, data_dir, ["pane_lengths"])
+    return st.approx_char_quantiles_per_window(p["pane_lengths"])
+
+
+def approx_top_hashtags(spark, data_dir):
+    p = feed_partials(spark, data_dir, ["pane_tag_summary"])
+    return st.approx_top_hashtags(p["pane_tag_summary"])
+
+
+# ------------------------------------------------------------- whole feed
+
+def hashtag_totals(spark, data_dir):
+    return fa.hashtag_totals(_feed(spark, data_dir))
+
+
+def hashtag_folded_counts(spark, data_dir):
+    return fa.hashtag_folded_counts(_feed(spark, data_dir))
+
+
+def top_hashtags_by_lang(spark, data_dir):
+    return fa.top_hashtags_by_lang(_feed(spark, data_dir))
+
+
+def hashtag_cooccurrence(spark, data_dir):
+    return fa.hashtag_cooccurrence(_feed(spark, data_dir))
+
+
+def user_post_stats(spark, data_dir):
+    return fa.user_post_stats(_feed(spark, data_dir))
+
+
+def word_frequencies(spark, data_dir):
+    return fa.word_frequencies(_feed(spark, data_dir))
+
+
+def approx_distinct_users_by_lang(spark, data_dir):
+    return fa.approx_distinct_users_by_lang(_feed(spark, data_dir))
+
+
+# ------------------------------------------------------------- landing
+
+def _landed(spark, data_dir) -> str:
+    out = fresh_dir(spark, "feed-landing")
+    landing.run_landing(spark, table_path(data_dir, "feed_posts"), out)
+    return out
+
+
+def feed_landing(spark, data_dir):
+    """Land the feed as a stream; the posts table once the input is consumed."""
+    return landing.read_posts(spark, _landed(spark, data_dir))
+
+
+def feed_rejects(spark, data_dir):
+    return landing.read_rejects(spark, _landed(spark, data_dir))
+
+
+def feed_upsert(spark, data_dir):
+    return landing.read_upserted(spark, _landed(spark, data_dir))

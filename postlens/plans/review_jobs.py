@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.functions import text as tx
+from postlens.functions.time import SLIDE_S, bucket_us
+from postlens.operators import feed_stats as st
 from postlens.operators import classification as svm
 from postlens.operators import reviews as rv
 from postlens.session import fresh_dir
 from postlens.sources.tables import read_lines, table_path
+from postlens.streaming.partials import stream_partials
 
 SAMPLE_ROWS = 100
 SWEEP_REGS = (0.001, 0.01, 0.1, 1.0)
@@ -179,3 +182,26 @@ def sentiment_report(spark, data_dir):
     run.sample().write.parquet(f"{out}/sample")
     run.model.weights_frame(spark).write.parquet(f"{out}/model")
     return run.evaluated.select("line_id", "sentence", "label", "prediction", "in_test")
+
+
+def window_sentiment_share(spark, data_dir):
+    """Share of feed posts predicted positive per sliding window.
+
+    The model is trained once on the review lines; the feed stream scores
+    each micro-batch's posts with it (hashed exactly like sentences) and
+    writes per-pane counts, which are rolled up into windows.
+    """
+    train_rows = labelled(spark, data_dir).where(F.col("split") == "train")
+    model = svm.train(train_rows)
+
+    def pane_sentiment(posts: DataFrame) -> DataFrame:
+        scored = svm.score(model, rv.with_features(posts.select("arrived_at", "text"), "text"))
+        return (scored.withColumn("pane_us", bucket_us("arrived_at", SLIDE_S))
+                .groupBy("pane_us")
+                .agg(F.count(F.lit(1)).alias("posts"),
+                     F.count(F.when(F.col("prediction") == 1.0, 1)).alias("positive")))
+
+    out = fresh_dir(spark, "sentiment-share")
+    parts = stream_partials(spark, table_path(data_dir, "feed_posts"), out, ["pane_sentiment"],
+                            extra={"pane_sentiment": pane_sentiment})
+    return st.window_sentiment_share(parts["pane_sentiment"])

@@ -154,25 +154,38 @@ PARTIALS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def _check(names: Iterable[str]) -> list[str]:
+Partial = Callable[[DataFrame], DataFrame]
+
+
+def _resolve(names: Iterable[str], extra: dict[str, Partial] | None = None) -> dict[str, Partial]:
+    """Partial functions by name: built-in ones, or ones the caller supplies
+    (such as scoring with a trained model)."""
+    table = dict(PARTIALS)
+    table.update(extra or {})
     names = list(names)
-    unknown = [n for n in names if n not in PARTIALS]
+    unknown = [n for n in names if n not in table]
     if unknown:
         raise KeyError(f"unknown partials: {unknown}")
-    return names
+    return {n: table[n] for n in names}
+
+
+def _check(names: Iterable[str]) -> list[str]:
+    return list(_resolve(names))
 
 
-def batch_partials(feed: DataFrame, names: Iterable[str]) -> dict[str, DataFrame]:
+def batch_partials(feed: DataFrame, names: Iterable[str],
+                   extra: dict[str, Partial] | None = None) -> dict[str, DataFrame]:
     """Partials of a bounded feed, treated as one batch with id 0."""
     posts = measured(feed)
-    return {n: PARTIALS[n](posts).withColumn("batch_id", F.lit(0).cast("long"))
-            for n in _check(names)}
+    return {n: fn(posts).withColumn("batch_id", F.lit(0).cast("long"))
+            for n, fn in _resolve(names, extra).items()}
 
 
-def partial_schema(spark: SparkSession, name: str) -> T.StructType:
+def partial_schema(spark: SparkSession, name: str,
+                   extra: dict[str, Partial] | None = None) -> T.StructType:
     """Schema of a partial table (as read back, with ``batch_id``)."""
     empty = spark.createDataFrame([], FEED_SCHEMA)
-    return batch_partials(empty, [name])[name].schema
+    return batch_partials(empty, [name], extra)[name].schema
 
 
 class PartialsWriter:
@@ -180,15 +193,16 @@ class PartialsWriter:
     micro-batch into ``<out>/<name>/batch_id=<id>``, replacing that folder if
     the batch is replayed."""
 
-    def __init__(self, out_dir: str, names: Iterable[str]):
+    def __init__(self, out_dir: str, names: Iterable[str],
+                 extra: dict[str, Partial] | None = None):
         self.out_dir = out_dir
-        self.names = _check(names)
+        self.partials = _resolve(names, extra)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         posts = measured(batch).persist()
         try:
-            for name in self.names:
-                (PARTIALS[name](posts).write.mode("overwrite")
+            for name, fn in self.partials.items():
+                (fn(posts).write.mode("overwrite")
                  .parquet(f"{self.out_dir}/{name}/batch_id={batch_id}"))
         finally:
             posts.unpersist()
@@ -197,7 +211,8 @@ class PartialsWriter:
 def start_partials_stream(spark: SparkSession, feed_path: str, out_dir: str,
                           names: Iterable[str], *, available_now: bool = True,
                           processing_time: str | None = None,
-                          max_files_per_trigger: int | None = None):
+                          max_files_per_trigger: int | None = None,
+                          extra: dict[str, Partial] | None = None):
     """Start the streaming job that lands partials under ``out_dir``.
 
     ``available_now`` processes what has landed and stops; otherwise the job
@@ -206,7 +221,7 @@ def start_partials_stream(spark: SparkSession, feed_path: str, out_dir: str,
     resumes where the last committed batch ended.
     """
     stream = read_feed_stream(spark, feed_path, max_files_per_trigger)
-    writer = (stream.writeStream.foreachBatch(PartialsWriter(out_dir, names))
+    writer = (stream.writeStream.foreachBatch(PartialsWriter(out_dir, names, extra))
               .option("checkpointLocation", f"{out_dir}/_checkpoint"))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -215,12 +230,12 @@ def start_partials_stream(spark: SparkSession, feed_path: str, out_dir: str,
     return writer.start()
 
 
-def read_partials(spark: SparkSession, out_dir: str,
-                  names: Iterable[str]) -> dict[str, DataFrame]:
+def read_partials(spark: SparkSession, out_dir: str, names: Iterable[str],
+                  extra: dict[str, Partial] | None = None) -> dict[str, DataFrame]:
     """Read partial tables back, as written by any number of micro-batches."""
     result = {}
-    for name in _check(names):
-        schema = partial_schema(spark, name)
+    for name in _resolve(names, extra):
+        schema = partial_schema(spark, name, extra)
         try:
             result[name] = spark.read.schema(schema).parquet(f"{out_dir}/{name}")
         except AnalysisException:
@@ -230,14 +245,15 @@ def read_partials(spark: SparkSession, out_dir: str,
 
 
 def stream_partials(spark: SparkSession, feed_path: str, out_dir: str,
-                    names: Iterable[str], **kwargs) -> dict[str, DataFrame]:
+                    names: Iterable[str], extra: dict[str, Partial] | None = None,
+                    **kwargs) -> dict[str, DataFrame]:
     """Run the partials stream over what has landed, then read the partials."""
-    names = _check(names)
-    query = start_partials_stream(spark, feed_path, out_dir, names, **kwargs)
+    names = list(_resolve(names, extra))
+    query = start_partials_stream(spark, feed_path, out_dir, names, extra=extra, **kwargs)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-    return read_partials(spark, out_dir, names)
+    return read_partials(spark, out_dir, names, extra)
 
 
 def table_partials(spark: SparkSession, feed_path: str,
