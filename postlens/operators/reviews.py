@@ -51,28 +51,41 @@ def review_rejects(lines: DataFrame) -> DataFrame:
             .select("line_id", "source_file", "line_no", "line"))
 
 
-def add_bucket_counts(df: DataFrame, text_col: str, buckets: str = "buckets",
-                      counts: str = "counts") -> DataFrame:
-    """Add ``buckets`` (distinct bucket ids hit by the text's tokens, in
-    ascending order, array<int>) and ``counts`` (tokens per bucket, array<int>).
-
-    The sorted bucket ids and the run starts are materialised as columns
-    before any lambda reads them, so each row costs O(n log n): a lambda that
-    referenced the array expression itself would rebuild it per element.
+def bucket_counts(text: Column | str) -> Column:
+    """Struct ``(buckets, counts)``: the distinct buckets hit by the text's
+    tokens in ascending order (array<int>) and the tokens in each.
+
+    Sorted bucket ids are split into runs.  Every lambda reads only its own
+    arguments, never an outer array, so the per-row cost stays O(n log n)
+    however the optimizer merges projections (a lambda that read the outer
+    array would rebuild it for every element).
     """
-    ids = F.array_sort(F.transform(tokens(text_col), lambda t: hash_bucket(t)))
-    sorted_ids = df.withColumn("_b", ids).withColumn("_n", F.size("_b"))
-    b, n = F.col("_b"), F.col("_n")
+    ids = F.sort_array(F.transform(tokens(text), lambda t: hash_bucket(t)))
+    return _runs(ids)
+
+
+def _runs(ids: Column) -> Column:
+    n = F.size(ids)
+    previous = F.slice(F.concat(F.array(F.lit(-1)), ids), 1, n)
+    is_start = F.zip_with(ids, previous, lambda cur, prev: cur != prev)
     positions = F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
-    with_starts = sorted_ids.withColumn(
-        "_starts", F.filter(positions, lambda i: (i == 1) | (
-            F.element_at(b, i) != F.element_at(b, F.greatest(i - 1, F.lit(1))))))
-    starts = F.col("_starts")
-    return (with_starts
-            .withColumn(buckets, F.transform(starts, lambda i: F.element_at(b, i)))
-            .withColumn(counts, F.transform(starts, lambda i, j: (
-                F.coalesce(F.try_element_at(starts, j + 2), n + 1) - i)))
-            .drop("_b", "_n", "_starts"))
+    starts = F.filter(F.zip_with(positions, is_start, lambda i, st: F.when(st, i)),
+                      lambda i: i.isNotNull())
+    buckets = F.filter(F.zip_with(ids, is_start, lambda v, st: F.when(st, v)),
+                       lambda v: v.isNotNull())
+    ends = F.when(n > 0, F.concat(F.slice(starts, 2, n), F.array(n + 1))).otherwise(
+        F.array().cast("array<int>"))
+    counts = F.zip_with(starts, ends, lambda st, nxt: nxt - st)
+    return F.struct(buckets.alias("buckets"), counts.alias("counts"))
+
+
+def add_bucket_counts(df: DataFrame, text_col: str, buckets: str = "buckets",
+                      counts: str = "counts") -> DataFrame:
+    """Add ``buckets`` and ``counts`` (array<int>) of ``text_col``."""
+    ids = F.sort_array(F.transform(tokens(text_col), lambda t: hash_bucket(t)))
+    runs = df.withColumn("_ids", ids).withColumn("_runs", _runs(F.col("_ids")))
+    return (runs.withColumn(buckets, F.col("_runs.buckets"))
+            .withColumn(counts, F.col("_runs.counts")).drop("_ids", "_runs"))
 
 
 def with_features(reviews: DataFrame, text_col: str = "sentence") -> DataFrame:
