@@ -134,54 +134,83 @@ def _seedings(summary: np.ndarray, k: int, restarts: int, rng) -> list[tuple[flo
     return distinct
 
 
-def _refine(points: DataFrame, centres: np.ndarray, max_iter: int) -> tuple[np.ndarray, float, int]:
-    """Lloyd iterations over all points; returns centres, cost, rounds."""
-    c = [tuple(v) for v in centres]
-    cost = float("inf")
+def _refine_many(points: DataFrame, starts: list[np.ndarray],
+                 max_iter: int) -> list[tuple[np.ndarray, float, int]]:
+    """Lloyd iterations over all points for several centre sets at once.
+
+    Each iteration is one pass: every point yields its nearest centre under
+    each still-moving set, and one aggregation per (set, cluster) returns the
+    new means and costs.  Returns (centres, cost, rounds) per set.
+    """
+    cands = [[tuple(v) for v in c] for c in starts]
+    done = [False] * len(cands)
+    costs = [float("inf")] * len(cands)
+    rounds = [0] * len(cands)
     for it in range(1, max_iter + 1):
-        stats = (points.select(nearest(c).alias("near"), "x", "y")
-                 .groupBy(F.col("near.cluster").alias("cluster"))
+        active = [j for j in range(len(cands)) if not done[j]]
+        if not active:
+            break
+        per_set = F.array(*[F.struct(F.lit(j).alias("set"), nearest(cands[j]).alias("near"))
+                            for j in active])
+        stats = (points.select(F.explode(per_set).alias("e"), "x", "y")
+                 .groupBy(F.col("e.set").alias("set"), F.col("e.near.cluster").alias("cluster"))
                  .agg(F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"),
-                      F.sum("y").alias("sy"), F.sum("near.dist2").alias("d2"))
+                      F.sum("y").alias("sy"), F.sum("e.near.dist2").alias("d2"))
                  .collect())
-        cost = sum(r["d2"] for r in stats)
-        new = list(c)
-        for r in stats:
-            new[r["cluster"]] = (r["sx"] / r["n"], r["sy"] / r["n"])
-        empty = set(range(len(c))) - {r["cluster"] for r in stats}
-        for j in empty:
-            # re-seed an empty cluster at the point farthest from its centre
-            far = (points.select("x", "y", nearest(c).alias("near"))
-                   .orderBy(F.desc("near.dist2")).first())
-            new[j] = (far["x"], far["y"])
-        moved = max(max(abs(a[0] - b[0]), abs(a[1] - b[1])) for a, b in zip(new, c))
-        c = new
-        if moved <= MOVE_TOL and not empty:
-            break
-    return np.array(c), cost, it
-
-
-def fit_clusters(points: DataFrame, k: int = K, max_iter: int = MAX_ITER,
-                 seed: int = SEED, restarts: int = RESTARTS,
-                 refined: int = REFINED) -> GeoClusters:
-    """Fit k centres to ``points(x, y)``."""
+        for j in active:
+            mine = [r for r in stats if r["set"] == j]
+            c = cands[j]
+            new = list(c)
+            for r in mine:
+                new[r["cluster"]] = (r["sx"] / r["n"], r["sy"] / r["n"])
+            empty = set(range(len(c))) - {r["cluster"] for r in mine}
+            for e in empty:
+                # re-seed an empty cluster at the point farthest from its centre
+                far = (points.select("x", "y", nearest(c).alias("near"))
+                       .orderBy(F.desc("near.dist2")).first())
+                new[e] = (far["x"], far["y"])
+            moved = max(max(abs(a[0] - b[0]), abs(a[1] - b[1])) for a, b in zip(new, c))
+            costs[j] = sum(r["d2"] for r in mine)
+            rounds[j] = it
+            cands[j] = new
+            if moved <= MOVE_TOL and not empty:
+                done[j] = True
+    return [(np.array(c), costs[j], rounds[j]) for j, c in enumerate(cands)]
+
+
+def fit_many(points: DataFrame, ks, max_iter: int = MAX_ITER, seed: int = SEED,
+             restarts: int = RESTARTS, refined: int = REFINED) -> dict[int, GeoClusters]:
+    """Fit k centres to ``points(x, y)`` for each k, sharing one grid
+    summary and refining every candidate in the same passes."""
     pts = points.select("x", "y").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         summary = _grid_summary(pts)
         if len(summary) == 0:
             raise ValueError("no points to cluster")
         rng = np.random.default_rng(seed)
-        best = None
-        for _, start in _seedings(summary, k, restarts, rng)[:refined]:
-            centres, cost, rounds = _refine(pts, start, max_iter)
-            if best is None or cost < best[1]:
-                best = (centres, cost, rounds)
+        owners, starts = [], []
+        for k in ks:
+            for _, start in _seedings(summary, k, restarts, rng)[:refined]:
+                owners.append(k)
+                starts.append(start)
+        refined_sets = _refine_many(pts, starts, max_iter)
     finally:
         pts.unpersist()
-    centres, cost, rounds = best
-    order = sorted(range(len(centres)), key=lambda i: tuple(centres[i]))
-    return GeoClusters(centres=[tuple(float(v) for v in centres[i]) for i in order],
-                       cost=float(cost), iterations=rounds)
+    result = {}
+    for k, (centres, cost, rounds) in zip(owners, refined_sets):
+        if k not in result or cost < result[k].cost:
+            order = sorted(range(len(centres)), key=lambda i: tuple(centres[i]))
+            result[k] = GeoClusters(
+                centres=[tuple(float(v) for v in centres[i]) for i in order],
+                cost=float(cost), iterations=rounds)
+    return result
+
+
+def fit_clusters(points: DataFrame, k: int = K, max_iter: int = MAX_ITER,
+                 seed: int = SEED, restarts: int = RESTARTS,
+                 refined: int = REFINED) -> GeoClusters:
+    """Fit k centres to ``points(x, y)``."""
+    return fit_many(points, [k], max_iter, seed, restarts, refined)[k]
 
 
 def cluster_sizes(assigned: DataFrame) -> DataFrame:

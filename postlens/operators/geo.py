@@ -25,8 +25,6 @@ from postlens.functions.text import drop_one_cr
 # A finite decimal number: sign, digits with optional fraction, optional exponent.
 DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DIGITS_RE = r"^[0-9]+$"
-# x, y, timestamp, user, optional spam flag with its comma, message.
-GEO_LINE_RE = r"(?s)^([^,]*),([^,]*),([^,]*),([^,]*),(?:([01]),)?(.*)\z"
 
 VALID_X = (-180.0, 180.0)
 VALID_Y = (-90.0, 90.0)
@@ -50,27 +48,28 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     Adds ``clean`` (line without one trailing CR), ``px``/``py`` (point
     coordinates), ``is_point``, the full-parse fields ``x, y, ts_ms, user_id,
     spam, message``, ``last_field`` and ``reason`` (null for a valid line).
+
+    One split with a limit of five parts yields the four comma-free fields
+    and the rest of the line; the rest starts with the spam flag when it
+    begins with ``0,`` or ``1,``.  Only cheap, anchored checks follow.
     """
-    clean = drop_one_cr("line")
-    df = lines.withColumn("clean", clean)
-    fields = F.split("clean", ",", -1)
-    px = decimal_value(F.get(fields, 0))
-    py = decimal_value(F.get(fields, 1))
-    def m(i: int) -> Column:
-        return F.regexp_extract("clean", GEO_LINE_RE, i)
-
-    matched = F.col("clean").rlike(GEO_LINE_RE)
-    df = (df.withColumn("px", px).withColumn("py", py)
+    df = lines.withColumn("clean", drop_one_cr("line"))
+    df = df.withColumn("_f", F.split("clean", ",", 5))
+    f = F.col("_f")
+    rest = F.get(f, 4)
+    flagged = rest.startswith("0,") | rest.startswith("1,")
+    df = (df.withColumn("px", decimal_value(F.get(f, 0)))
+          .withColumn("py", decimal_value(F.get(f, 1)))
           .withColumn("is_point", F.col("px").isNotNull() & F.col("py").isNotNull())
-          .withColumn("_m", matched))
-    ts_raw, user_raw = m(3), m(4)
-    df = (df.withColumn("_ts", F.when(F.col("_m"), ts_raw))
-          .withColumn("_user", F.when(F.col("_m"), user_raw))
+          .withColumn("_m", F.size(f) == 5)
+          .withColumn("_ts", F.get(f, 2))
+          .withColumn("_user", F.get(f, 3))
           .withColumn("ts_ms", F.when(F.col("_ts").rlike(DIGITS_RE), F.col("_ts").try_cast("long")))
           .withColumn("user_id", F.when(F.col("_user").rlike(DIGITS_RE),
                                         F.col("_user").try_cast("long")))
-          .withColumn("spam", F.when(F.col("_m") & (m(5) != ""), m(5).cast("int")))
-          .withColumn("message", F.when(F.col("_m"), m(6)))
+          .withColumn("spam", F.when(F.col("_m") & flagged, F.substring(rest, 1, 1).cast("int")))
+          .withColumn("message", F.when(F.col("_m") & flagged, F.substring(rest, 3, 1 << 30))
+                      .when(F.col("_m"), rest))
           .withColumn("last_field", last_field(F.col("clean"))))
     reason = (F.when(F.col("clean") == "", "empty line")
               .when(~F.col("_m"), "too few fields")
@@ -83,7 +82,7 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     return (df.withColumn("reason", reason)
             .withColumn("x", F.when(F.col("reason").isNull(), F.col("px")))
             .withColumn("y", F.when(F.col("reason").isNull(), F.col("py")))
-            .drop("_m", "_ts", "_user"))
+            .drop("_f", "_m", "_ts", "_user"))
 
 
 def geo_points(lines: DataFrame) -> DataFrame:

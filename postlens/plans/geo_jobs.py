@@ -125,8 +125,9 @@ def kmeans_k_sweep(spark, data_dir, ks=range(2, 9)):
               .persist(StorageLevel.MEMORY_AND_DISK))
     rows = []
     try:
+        fits = cl.fit_many(points, list(ks))
         for k in ks:
-            assigned = cl.fit_clusters(points, k).assign(points)
+            assigned = fits[k].assign(points)
             per_cluster = assigned.groupBy("cluster").agg(
                 F.count(F.lit(1)).alias("size"), F.sum("dist2").alias("d2"))
             summary = per_cluster.agg(F.sum("d2").alias("cost"),
