@@ -3,6 +3,10 @@
 Every function takes the feed (a batch or streaming DataFrame with the
 ``feed_posts`` columns) and returns one row per post row or per token.
 Repeated deliveries stay repeated: these are per-row views.
+
+Arrays are exploded with the ``_outer`` generators and a null filter: for a
+plain explode Spark infers ``size(array) > 0`` and pushes it below the
+projection, evaluating the whole tokenisation a second time.
 """
 
 from __future__ import annotations
@@ -43,8 +47,9 @@ def word_count(feed: DataFrame) -> DataFrame:
 
 def word_tokens(feed: DataFrame) -> DataFrame:
     """One row per token occurrence with its 0-based position."""
-    return posts(feed).select("post_id", "arrived_at",
-                              F.posexplode(tx.tokens("text")).alias("pos", "token"))
+    return (posts(feed).select("post_id", "arrived_at",
+                               F.posexplode_outer(tx.tokens("text")).alias("pos", "token"))
+            .where(F.col("pos").isNotNull()))
 
 
 def hashtag_filter(feed: DataFrame) -> DataFrame:
@@ -55,7 +60,8 @@ def hashtag_filter(feed: DataFrame) -> DataFrame:
         F.transform(toks, lambda t, i: F.struct(i.alias("pos"), t.alias("token"))),
         lambda s: s["token"].startswith("#"))
     return (posts(feed)
-            .select("post_id", "arrived_at", F.inline(indexed)))
+            .select("post_id", "arrived_at", F.inline_outer(indexed))
+            .where(F.col("pos").isNotNull()))
 
 
 def hashtag_keys(feed: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ def _entries(values: Column | str) -> Column:
 
 def hashtag_totals(feed: DataFrame) -> DataFrame:
     """Per tag: occurrences, post rows holding it, distinct authors."""
-    e = measured(feed).select("user_id", F.inline(_entries("tags")))
+    e = (measured(feed).select("user_id", F.inline_outer(_entries("tags")))
+         .where(F.col("value").isNotNull()))
     return (e.groupBy(F.col("value").alias("tag"))
             .agg(F.sum("occ").cast("long").alias("n"), F.sum("holds").cast("long").alias("posts"),
                  F.count_distinct("user_id").alias("users")))
@@ -40,14 +41,14 @@ def hashtag_totals(feed: DataFrame) -> DataFrame:
 
 def word_frequencies(feed: DataFrame) -> DataFrame:
     """Per distinct token: occurrences and post rows holding it."""
-    e = measured(feed).select(F.inline(_entries("toks")))
+    e = measured(feed).select(F.inline_outer(_entries("toks"))).where(F.col("value").isNotNull())
     return (e.groupBy(F.col("value").alias("token"))
             .agg(F.sum("occ").cast("long").alias("n"), F.sum("holds").cast("long").alias("posts")))
 
 
 def top_hashtags_by_lang(feed: DataFrame, k: int = TOP_K) -> DataFrame:
-    counts = (measured(feed).select("lang", F.explode("tags").alias("tag"))
-              .groupBy("lang", "tag").agg(F.count(F.lit(1)).alias("n")))
+    counts = (measured(feed).select("lang", F.explode_outer("tags").alias("tag"))
+              .where(F.col("tag").isNotNull()).groupBy("lang", "tag").agg(F.count(F.lit(1)).alias("n")))
     return (top_k(counts, ["lang"], [F.desc("n"), F.asc("tag")], k)
             .select("lang", "rank", "tag", "n"))
 
@@ -110,8 +111,8 @@ def hashtag_folded_counts(feed: DataFrame) -> DataFrame:
     function: Spark has no NFKC or full case folding) runs once per distinct
     raw tag, not once per occurrence.
     """
-    raw = (measured(feed).select(F.explode("tags").alias("tag"))
-           .groupBy("tag").agg(F.count(F.lit(1)).alias("n")))
+    raw = (measured(feed).select(F.explode_outer("tags").alias("tag"))
+           .where(F.col("tag").isNotNull()).groupBy("tag").agg(F.count(F.lit(1)).alias("n")))
     keyed = raw.withColumn("tag_key", _fold_tags("tag")).where(F.col("tag_key") != "")
     return keyed.groupBy("tag_key").agg(F.sum("n").cast("long").alias("n"),
                                         F.count(F.lit(1)).alias("variants"))

@@ -98,8 +98,9 @@ def with_features(reviews: DataFrame, text_col: str = "sentence") -> DataFrame:
 def hashing_tf(reviews: DataFrame) -> DataFrame:
     """One row per review and bucket hit, with the token count."""
     return (add_bucket_counts(reviews, "sentence", "_bk", "_ct")
-            .select("line_id", F.inline(F.arrays_zip(F.col("_bk").alias("bucket"),
-                                                     F.col("_ct").alias("n")))))
+            .select("line_id", F.inline_outer(F.arrays_zip(F.col("_bk").alias("bucket"),
+                                                           F.col("_ct").alias("n"))))
+            .where(F.col("bucket").isNotNull()))
 
 
 def split_of(line_id: str, seed: int = SPLIT_SEED,
@@ -117,9 +118,13 @@ def evaluated(reviews: DataFrame) -> DataFrame:
 
     Test keys are made distinct first, so the semi join probes one row per
     key however many copies a key has; adaptive execution splits skewed
-    partitions of the probing side.
+    partitions of the probing side.  Keys compare null-safely: the join still
+    hashes on them, but Spark then infers no not-null filters, which it would
+    otherwise push below the feature projection and evaluate on raw lines.
     """
     keys = ["label", "buckets", "counts"]
-    test_keys = reviews.where(F.col("split") == "test").select(*keys).distinct()
-    return (reviews.join(test_keys, keys, "left_semi")
+    test_keys = (reviews.where(F.col("split") == "test").select(*keys).distinct()
+                 .select(*[F.col(k).alias(f"_t_{k}") for k in keys]))
+    cond = [reviews[k].eqNullSafe(test_keys[f"_t_{k}"]) for k in keys]
+    return (reviews.join(test_keys, cond, "left_semi")
             .withColumn("in_test", F.col("split") == "test"))

@@ -16,7 +16,7 @@ from postlens.operators import feed as fd
 from postlens.operators import feed_analytics as fa
 from postlens.operators import feed_stats as st
 from postlens.session import fresh_dir
-from postlens.sources.tables import read_feed, table_path
+from postlens.sources.tables import read_feed, read_feed_stream, table_path
 from postlens.streaming import landing
 from postlens.streaming.partials import stream_partials
 
@@ -214,3 +214,19 @@ def feed_rejects(spark, data_dir):
 
 def feed_upsert(spark, data_dir):
     return landing.read_upserted(spark, _landed(spark, data_dir))
+
+
+def post_stream(spark, data_dir):
+    """Ingest the feed as an unbounded stream of landed files into a table
+    of ``post_id, arrived_at, text`` with Spark's file sink, whose commit
+    log makes the table exactly-once across restarts; returns the table once
+    everything landed so far has been consumed."""
+    out = fresh_dir(spark, "post-stream")
+    query = (read_feed_stream(spark, table_path(data_dir, "feed_posts"))
+             .select("post_id", "arrived_at", "text")
+             .writeStream.format("parquet")
+             .option("path", f"{out}/posts")
+             .option("checkpointLocation", f"{out}/_checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.parquet(f"{out}/posts").select("post_id", "arrived_at", "text")

@@ -122,7 +122,7 @@ def token_label_counts(spark, data_dir):
                                                F.lit(0).alias("holds"))),
         F.transform(F.array_distinct("toks"), lambda t: F.struct(
             t.alias("token"), F.lit(0).alias("occ"), F.lit(1).alias("holds"))))
-    exploded = reviews.select("label", F.inline(entries))
+    exploded = reviews.select("label", F.inline_outer(entries)).where(F.col("token").isNotNull())
     return exploded.groupBy("token").agg(
         F.sum(F.when(F.col("label") == 1.0, F.col("holds")).otherwise(0)).cast("long").alias("pos_reviews"),
         F.sum(F.when(F.col("label") == 0.0, F.col("holds")).otherwise(0)).cast("long").alias("neg_reviews"),
@@ -143,7 +143,8 @@ def hash_bucket_collisions(spark, data_dir):
     distinct before grouping by bucket, so a bucket's group holds each of its
     tokens once."""
     reviews = rv.valid_reviews(_lines(spark, data_dir))
-    distinct = reviews.select(F.explode(tx.tokens("sentence")).alias("token")).distinct()
+    distinct = (reviews.select(F.explode_outer(tx.tokens("sentence")).alias("token"))
+                .where(F.col("token").isNotNull()).distinct())
     return (distinct.withColumn("bucket", tx.hash_bucket("token"))
             .groupBy("bucket").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
             .withColumn("n_tokens", F.size("tokens"))

@@ -37,9 +37,22 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread input that arrives in fewer partitions than the cluster has
+    task slots (a small file is one row group, hence one task) over all of
+    them, so the text work that follows runs in parallel.  Input that already
+    splits into enough partitions is left as read: for it a shuffle would
+    only add cost.  The round-robin repartition sorts rows first, so a retried
+    task sees the same rows."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """The post feed as a bounded table."""
-    return spark.read.schema(FEED_SCHEMA).parquet(path)
+    return spread(spark.read.schema(FEED_SCHEMA).parquet(path))
 
 
 def _stream_root(spark: SparkSession, path: str) -> tuple[str, str | None]:
@@ -71,4 +84,4 @@ def read_feed_stream(spark: SparkSession, path: str,
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw text lines (geo or review) as landed, one row per line."""
-    return spark.read.schema(LINES_SCHEMA).parquet(path)
+    return spread(spark.read.schema(LINES_SCHEMA).parquet(path))

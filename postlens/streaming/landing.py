@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlens.sources.tables import FEED_SCHEMA, read_feed_stream
+from postlens.sources.tables import FEED_SCHEMA, read_feed_stream, spread
 
 FEED_COLUMNS = [f.name for f in FEED_SCHEMA.fields]
 REJECT_SCHEMA = T.StructType(FEED_SCHEMA.fields + [T.StructField("reason", T.StringType())])
@@ -59,7 +59,7 @@ class LandingWriter:
         self.out_dir = out_dir
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = spread(batch).persist()
         try:
             outputs = {"posts": batch.where(F.col("text").isNotNull()),
                        "rejects": rejects(batch),

@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from postlens.functions.time import SECOND_US, SLIDE_S, bucket_us
 from postlens.operators.feed import measured
-from postlens.sources.tables import FEED_SCHEMA, read_feed, read_feed_stream
+from postlens.sources.tables import FEED_SCHEMA, read_feed, read_feed_stream, spread
 
 # Counters kept per pane and micro-batch by the approximate top-k summary.
 # The count error per window is at most N / (TOPK_COUNTERS + 1) < 0.001 N.
@@ -199,7 +199,7 @@ class PartialsWriter:
         self.partials = _resolve(names, extra)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        posts = measured(batch).persist()
+        posts = measured(spread(batch)).persist()
         try:
             for name, fn in self.partials.items():
                 (fn(posts).write.mode("overwrite")
