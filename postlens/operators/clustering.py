@@ -34,8 +34,10 @@ from pyspark.sql import functions as F
 K = 4
 MAX_ITER = 100
 SEED = 6
-# Upper bound on grid cells brought to the driver for seeding.
+# Upper bound on grid cells brought to the driver (the fine summary).
 MAX_CELLS = 50_000
+# Cells of the coarse summary derived from it for the many seeding restarts.
+SEED_CELLS = 3_000
 # Candidate grid cell sizes in degrees, finest first.
 CELL_SIZES = (0.01, 0.05, 0.25, 1.0, 5.0)
 RESTARTS = 30
@@ -99,9 +101,44 @@ def _grid_summary(points: DataFrame) -> np.ndarray:
     return np.array([(r["n"], r["mx"], r["my"]) for r in rows], dtype=float)
 
 
-def _seedings(summary: np.ndarray, k: int, restarts: int, rng) -> list[tuple[float, np.ndarray]]:
-    """Weighted k-means++ and Lloyd on the summary, from many starts."""
+def _lloyd(pts: np.ndarray, w: np.ndarray, c: np.ndarray) -> tuple[float, np.ndarray]:
+    """Weighted Lloyd iterations on summary cells; returns (cost, centres)."""
+    for _ in range(MAX_ITER):
+        lab = ((pts[:, None, :] - c[None]) ** 2).sum(-1).argmin(1)
+        sums = np.zeros_like(c)
+        np.add.at(sums, lab, pts * w[:, None])
+        cnt = np.bincount(lab, weights=w, minlength=len(c))
+        new = np.where(cnt[:, None] > 0, sums / np.maximum(cnt, 1e-300)[:, None], c)
+        if np.allclose(new, c, rtol=0, atol=MOVE_TOL):
+            break
+        c = new
+    lab = ((pts[:, None, :] - c[None]) ** 2).sum(-1).argmin(1)
+    return float((w * ((pts - c[lab]) ** 2).sum(1)).sum()), c
+
+
+def _coarsen(summary: np.ndarray, target: int) -> np.ndarray:
+    """Merge summary cells into the finest coarser grid with at most
+    ``target`` cells (weighted means), on the driver."""
     w, pts = summary[:, 0], summary[:, 1:]
+    for size in CELL_SIZES:
+        keys = np.floor(pts / size)
+        uniq, inv = np.unique(keys, axis=0, return_inverse=True)
+        if len(uniq) <= target or size == CELL_SIZES[-1]:
+            inv = inv.ravel()
+            cw = np.bincount(inv, weights=w)
+            cx = np.bincount(inv, weights=w * pts[:, 0]) / cw
+            cy = np.bincount(inv, weights=w * pts[:, 1]) / cw
+            return np.column_stack([cw, cx, cy])
+    return summary
+
+
+def _seedings(summary: np.ndarray, k: int, restarts: int, rng,
+              keep: int) -> list[tuple[float, np.ndarray]]:
+    """Weighted k-means++ with Lloyd from many starts on a coarse version of
+    the summary; the best ``keep`` distinct solutions are then polished by
+    Lloyd on the full summary."""
+    coarse = _coarsen(summary, SEED_CELLS)
+    w, pts = coarse[:, 0], coarse[:, 1:]
     out = []
     for _ in range(restarts):
         idx = rng.choice(len(pts), p=w / w.sum())
@@ -114,24 +151,14 @@ def _seedings(summary: np.ndarray, k: int, restarts: int, rng) -> list[tuple[flo
             idx = rng.choice(len(pts), p=p / p.sum())
             centres.append(pts[idx])
             d2 = np.minimum(d2, ((pts - pts[idx]) ** 2).sum(1))
-        c = np.array(centres)
-        for _ in range(MAX_ITER):
-            lab = ((pts[:, None, :] - c[None]) ** 2).sum(-1).argmin(1)
-            sums = np.zeros_like(c)
-            np.add.at(sums, lab, pts * w[:, None])
-            cnt = np.bincount(lab, weights=w, minlength=len(c))
-            new = np.where(cnt[:, None] > 0, sums / np.maximum(cnt, 1e-300)[:, None], c)
-            if np.allclose(new, c, rtol=0, atol=MOVE_TOL):
-                break
-            c = new
-        cost = float((w * ((pts - c[lab]) ** 2).sum(1)).sum())
-        out.append((cost, c))
+        out.append(_lloyd(pts, w, np.array(centres)))
     out.sort(key=lambda t: t[0])
     distinct = []
     for cost, c in out:
         if all(abs(cost - d[0]) > 1e-6 * max(1.0, cost) for d in distinct):
             distinct.append((cost, c))
-    return distinct
+    polished = [_lloyd(summary[:, 1:], summary[:, 0], c) for _, c in distinct[:keep]]
+    return sorted(polished, key=lambda t: t[0])
 
 
 def _refine_many(points: DataFrame, starts: list[np.ndarray],
@@ -190,7 +217,7 @@ def fit_many(points: DataFrame, ks, max_iter: int = MAX_ITER, seed: int = SEED,
         rng = np.random.default_rng(seed)
         owners, starts = [], []
         for k in ks:
-            for _, start in _seedings(summary, k, restarts, rng)[:refined]:
+            for _, start in _seedings(summary, k, restarts, rng, refined):
                 owners.append(k)
                 starts.append(start)
         refined_sets = _refine_many(pts, starts, max_iter)

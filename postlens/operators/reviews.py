@@ -34,12 +34,15 @@ def parsed_reviews(lines: DataFrame) -> DataFrame:
     clean = drop_one_cr("line")
     # drop trailing delimiters first: the split then has no trailing empties
     parts = F.split(F.regexp_replace(clean, r"(  \t)+\z", ""), DELIMITER, -1)
-    raw_label = F.regexp_replace(F.get(parts, 1), LABEL_TRIM_RE, "")
-    value = F.when(raw_label.rlike(DECIMAL_RE), raw_label.try_cast("double"))
-    label = F.when(value == 0.0, F.lit(0.0)).when(value == 1.0, F.lit(1.0))
-    return (lines.withColumn("sentence", F.get(parts, 0))
-            .withColumn("label", F.when(F.size(parts) >= 2, label))
-            .withColumn("valid", F.col("label").isNotNull()))
+    df = lines.withColumn("_parts", parts)
+    raw_label = F.regexp_replace(F.get(F.col("_parts"), 1), LABEL_TRIM_RE, "")
+    df = df.withColumn("_value", F.when(raw_label.rlike(DECIMAL_RE), raw_label.try_cast("double")))
+    # 0 or 1 written any way ("1.0", "-0", "1e0"); adding 0.0 turns -0.0 into 0.0
+    label = F.when(F.col("_value").isin(0.0, 1.0), F.col("_value") + F.lit(0.0))
+    return (df.withColumn("sentence", F.get(F.col("_parts"), 0))
+            .withColumn("label", label)
+            .withColumn("valid", F.col("label").isNotNull())
+            .drop("_parts", "_value"))
 
 
 def valid_reviews(lines: DataFrame) -> DataFrame:
