@@ -1,28 +1,28 @@
 """Landing the post feed: typed posts table, quarantine and upserts.
 
 All three are written by one ``foreachBatch`` stream over the landed feed
-with a declared schema.  Each micro-batch writes into folders named after its
-batch id and replaces them if replayed, and the stream checkpoint records
-which batches are complete, so the tables hold every input row exactly once
-across stops, restarts and retries.
+with a declared schema.  Each micro-batch writes and commits its tables per
+stream run (``postlens.streaming.batches``), and the stream checkpoint
+records which batches are complete, so the tables hold every input row
+exactly once across stops, restarts and retries.
 
 * ``posts``: every row with text, values unchanged, copies kept;
 * ``rejects``: rows without text, with reason ``no_text``;
 * ``upserts``: per batch, each post id's earliest delivery and its number of
   deliveries.  Merging these (earliest arrival wins, deliveries add up) is
   associative and commutative, so the merged table is the same for any split
-  of the input into batches and any order, and a replayed batch replaces
-  its own folder instead of counting twice.
+  of the input into batches and any order, and a replayed batch is read
+  from one committed run instead of counting twice.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlens.sources.tables import FEED_SCHEMA, read_feed_stream
+from postlens.streaming.batches import BatchTables, read_table
 
 FEED_COLUMNS = [f.name for f in FEED_SCHEMA.fields]
 REJECT_SCHEMA = T.StructType(FEED_SCHEMA.fields + [T.StructField("reason", T.StringType())])
@@ -56,7 +56,7 @@ class LandingWriter:
     """``foreachBatch`` callback writing the three tables of one batch."""
 
     def __init__(self, out_dir: str):
-        self.out_dir = out_dir
+        self.tables = BatchTables(out_dir)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -65,7 +65,8 @@ class LandingWriter:
                        "rejects": rejects(batch),
                        "upserts": upsert_partial(batch)}
             for name, df in outputs.items():
-                df.write.mode("overwrite").parquet(f"{self.out_dir}/{name}/batch_id={batch_id}")
+                self.tables.write(name, df, batch_id)
+            self.tables.commit(batch.sparkSession, batch_id)
         finally:
             batch.unpersist()
 
@@ -92,23 +93,13 @@ def run_landing(spark: SparkSession, feed_path: str, out_dir: str, **kwargs) ->
         raise RuntimeError(str(query.exception()))
 
 
-def _read(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A table written by batch folders, without the folder's batch id."""
-    try:
-        df = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        # no batch has been written yet
-        return spark.createDataFrame([], schema)
-    return df.select(*schema.fieldNames())
-
-
 def read_posts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _read(spark, f"{out_dir}/posts", FEED_SCHEMA)
+    return read_table(spark, out_dir, "posts", FEED_SCHEMA)
 
 
 def read_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _read(spark, f"{out_dir}/rejects", REJECT_SCHEMA)
+    return read_table(spark, out_dir, "rejects", REJECT_SCHEMA)
 
 
 def read_upserted(spark: SparkSession, out_dir: str) -> DataFrame:
-    return merge_upserts(_read(spark, f"{out_dir}/upserts", UPSERT_SCHEMA))
+    return merge_upserts(read_table(spark, out_dir, "upserts", UPSERT_SCHEMA))

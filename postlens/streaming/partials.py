@@ -7,7 +7,9 @@ folder named after the batch id.  Readers merge the folders:
 
 * counts and sums add up, HLL sketches union, per-second previews re-rank and
   per-pane top-k summaries combine with a bounded error;
-* a retried or replayed micro-batch rewrites its own folder, and the stream
+* each batch's tables are committed per stream run
+  (``postlens.streaming.batches``): a retry rewrites only its own run's
+  folder, readers keep one committed run per batch, and the stream
   checkpoint records which batches are done, so a stop and restart neither
   loses nor repeats rows;
 * late rows simply contribute to the partials of an older second, so nothing
@@ -24,13 +26,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlens.functions.time import SECOND_US, SLIDE_S, bucket_us
 from postlens.operators.feed import measured
+from postlens.streaming.batches import BatchTables, read_table
 from postlens.sources.tables import FEED_SCHEMA, read_feed, read_feed_stream
 
 # Counters kept per pane and micro-batch by the approximate top-k summary.
@@ -190,20 +192,19 @@ def partial_schema(spark: SparkSession, name: str,
 
 class PartialsWriter:
     """``foreachBatch`` callback: writes each requested partial of a
-    micro-batch into ``<out>/<name>/batch_id=<id>``, replacing that folder if
-    the batch is replayed."""
+    micro-batch as a table of that batch, then commits the batch."""
 
     def __init__(self, out_dir: str, names: Iterable[str],
                  extra: dict[str, Partial] | None = None):
-        self.out_dir = out_dir
+        self.tables = BatchTables(out_dir)
         self.partials = _resolve(names, extra)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         posts = measured(batch).persist()
         try:
             for name, fn in self.partials.items():
-                (fn(posts).write.mode("overwrite")
-                 .parquet(f"{self.out_dir}/{name}/batch_id={batch_id}"))
+                self.tables.write(name, fn(posts), batch_id)
+            self.tables.commit(batch.sparkSession, batch_id)
         finally:
             posts.unpersist()
 
@@ -236,11 +237,8 @@ def read_partials(spark: SparkSession, out_dir: str, names: Iterable[str],
     result = {}
     for name in _resolve(names, extra):
         schema = partial_schema(spark, name, extra)
-        try:
-            result[name] = spark.read.schema(schema).parquet(f"{out_dir}/{name}")
-        except AnalysisException:
-            # no micro-batch has run yet: the partial is empty
-            result[name] = spark.createDataFrame([], schema)
+        data = T.StructType([f for f in schema.fields if f.name != "batch_id"])
+        result[name] = read_table(spark, out_dir, name, data, keep_batch_id=True)
     return result
 
 

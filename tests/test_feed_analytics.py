@@ -181,15 +181,14 @@ def test_landing_restart_neither_loses_nor_repeats(spark, odd):
     assert_matches_sql(landing.read_upserted(spark, out), sqltext.sql_for("feed_upsert"), odd)
 
 
-def test_upsert_is_idempotent_and_order_free(spark, odd):
+def test_upsert_is_order_free(spark, odd):
     feed = spark.read.parquet(f"{odd}/feed_posts.parquet")
-    a, b = feed.randomSplit([0.5, 0.5], seed=3)
-    parts = [landing.upsert_partial(x).withColumn("batch_id", F.lit(i)) for i, x in enumerate([b, a, b])]
-    # the same batch merged twice (ids 0 and 2 hold the same rows) must count once:
-    # a replay rewrites its own batch folder, modelled here by keeping ids distinct
-    once = landing.merge_upserts(parts[0].unionByName(parts[1]))
-    whole = landing.merge_upserts(landing.upsert_partial(feed))
-    assert spark_rows(once) == spark_rows(whole)
+    a, b, c = feed.randomSplit([0.3, 0.3, 0.4], seed=3)
+    whole = spark_rows(landing.merge_upserts(landing.upsert_partial(feed)))
+    for order in ([a, b, c], [c, a, b], [b, c, a]):
+        parts = [landing.upsert_partial(x) for x in order]
+        merged = landing.merge_upserts(parts[0].unionByName(parts[1]).unionByName(parts[2]))
+        assert spark_rows(merged) == whole
 
 
 def test_stream_restart_matches_batch(spark, odd):
@@ -212,3 +211,23 @@ def test_stream_restart_matches_batch(spark, odd):
                        sqltext.sql_for("window_top_hashtags"), odd)
     assert spark_rows(st.approx_top_hashtags(streamed["pane_tag_summary"])) == \
         spark_rows(st.approx_top_hashtags(batch["pane_tag_summary"]))
+
+
+def test_replayed_batch_leaves_tables_unchanged(spark, odd):
+    from postlens.streaming.partials import PartialsWriter
+    out = tempfile.mkdtemp(prefix="replay-")
+    feed = spark.read.parquet(f"{odd}/feed_posts.parquet")
+    writer = landing.LandingWriter(out)
+    partials = PartialsWriter(f"{out}/partials", ["second_stats"])
+    writer(feed, 0)
+    partials(feed, 0)
+    first = (spark_rows(landing.read_upserted(spark, out)), spark_rows(landing.read_posts(spark, out)),
+             spark_rows(st.seconds(read_partials(spark, f"{out}/partials", ["second_stats"])["second_stats"])))
+    # the same batch again: retried in the same run, then replayed by a new run
+    writer(feed, 0)
+    partials(feed, 0)
+    landing.LandingWriter(out)(feed, 0)
+    PartialsWriter(f"{out}/partials", ["second_stats"])(feed, 0)
+    again = (spark_rows(landing.read_upserted(spark, out)), spark_rows(landing.read_posts(spark, out)),
+             spark_rows(st.seconds(read_partials(spark, f"{out}/partials", ["second_stats"])["second_stats"])))
+    assert again == first
