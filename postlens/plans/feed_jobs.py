@@ -124,8 +124,15 @@ def window_top_hashtags(spark, data_dir):
 
 
 def stream_report(spark, data_dir):
-    p = feed_partials(spark, data_dir, ["second_stats", "second_tags"])
-    return st.stream_report(p["second_stats"], p["second_tags"])
+    """Per-second and per-window statistics of the streamed feed.  Writes
+    the preview of each second's first ten posts and the report as result
+    tables under a fresh run folder, and returns the report table."""
+    out = fresh_dir(spark, "stream-report")
+    p = stream_partials(spark, table_path(data_dir, "feed_posts"), f"{out}/partials",
+                        ["second_stats", "second_tags", "second_preview"])
+    st.batch_preview(p["second_preview"]).write.parquet(f"{out}/preview")
+    st.stream_report(p["second_stats"], p["second_tags"]).write.parquet(f"{out}/report")
+    return spark.read.parquet(f"{out}/report")
 
 
 # ------------------------------------------------------------- authors, lag, trends
