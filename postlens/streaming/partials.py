@@ -200,13 +200,19 @@ class PartialsWriter:
         self.partials = _resolve(names, extra)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        posts = measured(batch).persist()
+        posts = measured(batch)
+        # several partials share one tokenisation; a single one lets column
+        # pruning skip what it does not read
+        shared = len(self.partials) > 1
+        if shared:
+            posts = posts.persist()
         try:
             for name, fn in self.partials.items():
                 self.tables.write(name, fn(posts), batch_id)
             self.tables.commit(batch.sparkSession, batch_id)
         finally:
-            posts.unpersist()
+            if shared:
+                posts.unpersist()
 
 
 def start_partials_stream(spark: SparkSession, feed_path: str, out_dir: str,
