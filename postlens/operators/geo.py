@@ -34,7 +34,8 @@ def decimal_value(field: Column) -> Column:
     """The field, trimmed of spaces, as a finite double; null otherwise."""
     t = F.trim(field)
     v = F.when(t.rlike(DECIMAL_RE), t.try_cast("double"))
-    return F.when(v.isNotNull() & (F.abs(v) != F.lit(float("inf"))), v)
+    # one reference to v: abs(null) < inf is null, so nulls stay null
+    return F.when(F.abs(v) < F.lit(float("inf")), v)
 
 
 def last_field(line: Column) -> Column:
@@ -58,8 +59,14 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     f = F.col("_f")
     rest = F.get(f, 4)
     flagged = rest.startswith("0,") | rest.startswith("1,")
-    df = (df.withColumn("px", decimal_value(F.get(f, 0)))
-          .withColumn("py", decimal_value(F.get(f, 1)))
+    # the coordinates need only the text up to the second comma; reading
+    # them from there keeps point detection cheap on very long lines
+    line = F.col("line")
+    first = F.substring_index(line, ",", 1)
+    second = F.when(F.instr(line, ",") > 0, drop_one_cr(
+        F.substring_index(F.substring_index(line, ",", 2), ",", -1)))
+    df = (df.withColumn("px", decimal_value(first))
+          .withColumn("py", decimal_value(second))
           .withColumn("is_point", F.col("px").isNotNull() & F.col("py").isNotNull())
           .withColumn("_m", F.size(f) == 5)
           .withColumn("_ts", F.get(f, 2))
@@ -114,7 +121,9 @@ def geo_rejects(lines: DataFrame) -> DataFrame:
 
 def geo_out_of_range(lines: DataFrame) -> DataFrame:
     """Points outside longitude [-180, 180] or latitude [-90, 90]."""
+    # filters are pushed below the parse, where each column reference expands
+    # to its whole expression: test each coordinate once
     p = parsed_lines(lines).where("is_point")
-    outside = (~F.col("px").between(*VALID_X)) | (~F.col("py").between(*VALID_Y))
+    outside = (F.abs("px") > VALID_X[1]) | (F.abs("py") > VALID_Y[1])
     return p.where(outside).select("line_id", F.col("px").alias("x"),
                                    F.col("py").alias("y"), F.col("clean").alias("line"))
