@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlens.operators.feed import measured
+from postlens.operators.feed import measured, posts
 from postlens.operators.feed_stats import TOP_K, top_k
 
 
@@ -82,11 +82,13 @@ def user_post_stats(feed: DataFrame) -> DataFrame:
         F.max("arrived_at").alias("last_arrival"))
 
 
-def approx_distinct_users_by_lang(feed: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Per language (null is a group): exact posts, HLL++ estimate of authors."""
-    return (measured(feed).groupBy("lang")
+def approx_distinct_users_by_lang(feed: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Per language (null is a group): exact posts and an HLL sketch estimate
+    of distinct authors (2^16 registers: about 0.4% relative standard error,
+    mergeable and compact per group)."""
+    return (posts(feed).groupBy("lang")
             .agg(F.count(F.lit(1)).alias("posts"),
-                 F.approx_count_distinct("user_id", rsd).alias("users_est")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("users_est")))
 
 
 def fold_tag(tag: str) -> str:

@@ -54,20 +54,13 @@ def review_rejects(lines: DataFrame) -> DataFrame:
             .select("line_id", "source_file", "line_no", "line"))
 
 
-def bucket_counts(text: Column | str) -> Column:
-    """Struct ``(buckets, counts)``: the distinct buckets hit by the text's
-    tokens in ascending order (array<int>) and the tokens in each.
-
-    Sorted bucket ids are split into runs.  Every lambda reads only its own
-    arguments, never an outer array, so the per-row cost stays O(n log n)
-    however the optimizer merges projections (a lambda that read the outer
-    array would rebuild it for every element).
-    """
-    ids = F.sort_array(F.transform(tokens(text), lambda t: hash_bucket(t)))
-    return _runs(ids)
-
-
 def _runs(ids: Column) -> Column:
+    """Struct ``(buckets, counts)`` of the runs in sorted bucket ids.
+
+    Every lambda reads only its own arguments, never an outer array, so the
+    per-row cost stays O(n log n) however the optimizer merges projections
+    (a lambda that read the outer array would rebuild it for every element).
+    """
     n = F.size(ids)
     previous = F.slice(F.concat(F.array(F.lit(-1)), ids), 1, n)
     is_start = F.zip_with(ids, previous, lambda cur, prev: cur != prev)

@@ -144,8 +144,7 @@ def geo_cluster_report(spark, data_dir):
     with sizes and the total cost under a fresh report folder."""
     run = GeoClustering(spark, data_dir)
     out = fresh_dir(spark, "geo-cluster-report")
-    run.lines.where(~F.col("is_point")).select(
-        "line_id", "source_file", "line_no", "line").write.parquet(f"{out}/rejected")
+    geo.geo_non_points(_lines(spark, data_dir)).write.parquet(f"{out}/rejected")
     run.centres().write.parquet(f"{out}/centres")
     cl.cost(run.assigned).write.parquet(f"{out}/cost")
     listing = global_rank(run.assigned.select("line_id", "last_field", "cluster"),

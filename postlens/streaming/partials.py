@@ -171,10 +171,6 @@ def _resolve(names: Iterable[str], extra: dict[str, Partial] | None = None) -> d
     return {n: table[n] for n in names}
 
 
-def _check(names: Iterable[str]) -> list[str]:
-    return list(_resolve(names))
-
-
 def batch_partials(feed: DataFrame, names: Iterable[str],
                    extra: dict[str, Partial] | None = None) -> dict[str, DataFrame]:
     """Partials of a bounded feed, treated as one batch with id 0."""
