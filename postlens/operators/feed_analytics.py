@@ -91,19 +91,21 @@ def approx_distinct_users_by_lang(feed: DataFrame, lg_k: int = 16) -> DataFrame:
                  F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("users_est")))
 
 
-def fold_tag(tag: str) -> str:
-    """Spelling-variant key: NFKC, full case folding, trailing punctuation
-    (general category P) removed."""
-    key = unicodedata.normalize("NFKC", tag).casefold()
-    end = len(key)
-    while end > 0 and unicodedata.category(key[end - 1]).startswith("P"):
-        end -= 1
-    return key[:end]
+def _tag_folder():
+    """The folding function, built in a closure so that it travels to the
+    executors by value (they need not have this package installed)."""
+    def fold(tag: str) -> str:
+        key = unicodedata.normalize("NFKC", tag).casefold()
+        end = len(key)
+        while end > 0 and unicodedata.category(key[end - 1]).startswith("P"):
+            end -= 1
+        return key[:end]
+    return fold
 
 
-@F.pandas_udf(T.StringType())
-def _fold_tags(tags: pd.Series) -> pd.Series:
-    return tags.map(fold_tag)
+# Spelling-variant key of a tag: NFKC, full case folding, trailing
+# punctuation (general category P) removed.
+fold_tag = _tag_folder()
 
 
 def hashtag_folded_counts(feed: DataFrame) -> DataFrame:
@@ -115,6 +117,12 @@ def hashtag_folded_counts(feed: DataFrame) -> DataFrame:
     """
     raw = (measured(feed).select(F.explode_outer("tags").alias("tag"))
            .where(F.col("tag").isNotNull()).groupBy("tag").agg(F.count(F.lit(1)).alias("n")))
-    keyed = raw.withColumn("tag_key", _fold_tags("tag")).where(F.col("tag_key") != "")
+    fold = fold_tag
+
+    @F.pandas_udf(T.StringType())
+    def fold_tags(tags: pd.Series) -> pd.Series:
+        return tags.map(fold)
+
+    keyed = raw.withColumn("tag_key", fold_tags("tag")).where(F.col("tag_key") != "")
     return keyed.groupBy("tag_key").agg(F.sum("n").cast("long").alias("n"),
                                         F.count(F.lit(1)).alias("variants"))
