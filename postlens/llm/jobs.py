@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import mixing, packing, repetition
+from postlens.llm import html_text, mixing, packing, repetition, token_counts, toxicity
 from postlens.sources.tables import table_path
 
 
@@ -38,3 +38,28 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", F.element_at("source_size", 1).alias("source_size"),
                         F.element_at("target", 1).alias("target"),
                         (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document under the unigram model."""
+    return token_counts.token_counts(documents(spark, data_dir), "doc_id", F.col("text"),
+                                     os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic.  A fifth of the ids is never learned
+    from, so that scores there show the model's quality."""
+    docs = documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = spark.read.parquet(table_path(data_dir, "labels")).where(~held_out)
+    model = toxicity.fit(docs, labels, "doc_id", "text", "toxic")
+    return toxicity.toxicity(docs, "doc_id", F.col("text"), model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.size("passages").alias("n_passages"))
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = spark.read.parquet(table_path(data_dir, "pages"))
+    return html_text.extract(pages, F.col("html")).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
