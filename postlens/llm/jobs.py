@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import html_text, mixing, packing, repetition, token_counts, toxicity
+from postlens.llm import html_text, mixing, packing, repetition, secret_scan, token_counts, toxicity
 from postlens.sources.tables import table_path
 
 
@@ -63,3 +63,17 @@ def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = spark.read.parquet(table_path(data_dir, "pages"))
     return html_text.extract(pages, F.col("html")).select(
         "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in every document: how many of each strong kind, and where."""
+    found = secret_scan.secrets(documents(spark, data_dir), "doc_id", F.col("text"))
+    strong = F.filter("spans", lambda s: s["kind"] < secret_scan.STRONG)
+    counts = [F.size(F.filter("spans", _of_kind(k))).cast("long").alias(f"n_{secret_scan.KINDS[k][0]}")
+              for k in range(secret_scan.STRONG)]
+    return found.select("doc_id", *counts, F.sha2(secret_scan.described(strong), 256).alias("base_sha256"),
+                        secret_scan.described(F.col("spans")).alias("spans"))
+
+
+def _of_kind(kind: int):
+    return lambda span: span["kind"] == kind
