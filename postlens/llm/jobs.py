@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import html_text, mixing, packing, repetition, secret_scan, token_counts, toxicity
+from postlens.llm import html_text, mixing, packing, repetition, secret_scan, token_counts, toxicity, vector_search
 from postlens.sources.tables import table_path
 
 
@@ -77,3 +77,13 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _of_kind(kind: int):
     return lambda span: span["kind"] == kind
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors of largest inner product with every twentieth vector, over
+    components in whole sixty-fourths."""
+    rows = spark.read.parquet(table_path(data_dir, "embeddings"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    whole = F.when(finite, F.transform("embedding", lambda x: F.floor(64 * x.cast("double"))))
+    return vector_search.search(rows, "vec_id", whole, F.col("vec_id") % 20 == 0).select(
+        "query_id", "rank", F.col("item_id").alias("vec_id"), "score")
