@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import html_text, mixing, packing, repetition, secret_scan, token_counts, toxicity, vector_search
+from postlens.llm import html_text, mixing, near_duplicates, packing, repetition, secret_scan, token_counts, toxicity, vector_search
 from postlens.sources.tables import table_path
 
 
@@ -87,3 +87,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     whole = F.when(finite, F.transform("embedding", lambda x: F.floor(64 * x.cast("double"))))
     return vector_search.search(rows, "vec_id", whole, F.col("vec_id") % 20 == 0).select(
         "query_id", "rank", F.col("item_id").alias("vec_id"), "score")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the first document of its class of near duplicates."""
+    return near_duplicates.near_duplicates(documents(spark, data_dir), "doc_id", F.col("text"))
