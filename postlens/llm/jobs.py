@@ -8,7 +8,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import html_text, mixing, near_duplicates, packing, repetition, secret_scan, token_counts, toxicity, vector_search
+from postlens.llm import (
+    html_text,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    packing,
+    repetition,
+    secret_scan,
+    token_counts,
+    toxicity,
+    vector_search,
+)
 from postlens.sources.tables import table_path
 
 
@@ -92,3 +103,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the first document of its class of near duplicates."""
     return near_duplicates.near_duplicates(documents(spark, data_dir), "doc_id", F.col("text"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of every document that repeat an earlier line of the table."""
+    docs = documents(spark, data_dir)
+    found = line_dedup.repeated_lines(docs, "doc_id", F.col("text"))
+    return docs.select("doc_id").join(found, "doc_id", "left").select(
+        "doc_id", F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
+        F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"), F.coalesce("removed", F.array().cast("array<int>")).alias("removed"))
