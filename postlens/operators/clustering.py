@@ -3,12 +3,10 @@
 Clusters minimise the sum of squared Euclidean distances.  The fit is built
 for data far larger than one machine:
 
-1. *Summary.*  Spark aggregates the points into grid cells (count and
-   coordinate sums per cell).  The grid is the finest of a few resolutions
-   whose number of occupied cells stays under ``MAX_CELLS``, estimated in one
-   pass, so the summary has a proven size bound however many points there are.
+1. *Sample.*  Two passes draw a weighted sample whose size is a fixed parameter,
+   however many points there are and however widely they are spread.
 2. *Seeding.*  Weighted k-means++ with many restarts runs on that bounded
-   summary in the driver (numpy), where a restart costs microseconds instead
+   sample in the driver (numpy), where a restart costs microseconds instead
    of a pass over the data.  A single k-means|| start often settles in a poor
    local minimum; many cheap restarts avoid that.
 3. *Refinement.*  The best few seeds are refined by Lloyd iterations over
@@ -34,12 +32,10 @@ from pyspark.sql import functions as F
 K = 4
 MAX_ITER = 100
 SEED = 6
-# Upper bound on grid cells brought to the driver (the fine summary).
-MAX_CELLS = 50_000
-# Cells of the coarse summary derived from it for the many seeding restarts.
-SEED_CELLS = 3_000
-# Candidate grid cell sizes in degrees, finest first.
-CELL_SIZES = (0.01, 0.05, 0.25, 1.0, 5.0)
+# Expected size of the weighted sample brought to the driver for seeding, and of the
+# part of it that the many restarts run on.
+SAMPLE_POINTS = 20_000
+SEED_POINTS = 3_000
 RESTARTS = 30
 REFINED = 3
 # Centres closer than this (in degrees) to the previous round count as unmoved.
@@ -81,28 +77,26 @@ def nearest(centres, x: str = "x", y: str = "y") -> Column:
     return F.array_min(F.array(*cands))
 
 
-def _grid_summary(points: DataFrame) -> np.ndarray:
-    """Weighted cell centroids ``[n, mean_x, mean_y]`` of a bounded grid."""
-    estimates = points.agg(*[
-        F.approx_count_distinct(F.concat_ws(",", F.floor(F.col("x") / s),
-                                            F.floor(F.col("y") / s)), 0.05).alias(f"c{i}")
-        for i, s in enumerate(CELL_SIZES)]).first()
-    size = CELL_SIZES[-1]
-    for i, s in enumerate(CELL_SIZES):
-        if estimates[f"c{i}"] * 1.2 <= MAX_CELLS:
-            size = s
-            break
-    cells = (points.groupBy(F.floor(F.col("x") / size).alias("gx"),
-                            F.floor(F.col("y") / size).alias("gy"))
-             .agg(F.count(F.lit(1)).alias("n"), F.avg("x").alias("mx"), F.avg("y").alias("my")))
-    rows = cells.select("n", "mx", "my").take(2 * MAX_CELLS)
-    if len(rows) > MAX_CELLS:
-        raise RuntimeError("grid summary exceeds its bound; use coarser cells")
-    return np.array([(r["n"], r["mx"], r["my"]) for r in rows], dtype=float)
+def _weighted_sample(points: DataFrame) -> np.ndarray:
+    """About ``SAMPLE_POINTS`` points as ``[weight, x, y]``, whatever the input's size
+    and spread: a lightweight coreset.  Half of a point's chance is even, half
+    follows its squared distance from the mean, so small far clusters are seen;
+    weights undo the chances.  Tables smaller than the sample are taken whole."""
+    s = points.agg(F.count(F.lit(1)).alias("n"), F.avg("x").alias("x"), F.avg("y").alias("y"),
+                   F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy")).first()
+    if not s["n"]:
+        return np.empty((0, 3))
+    spread = (s["vx"] + s["vy"]) * s["n"]
+    far = (F.col("x") - s["x"]) ** 2 + (F.col("y") - s["y"]) ** 2
+    share = F.lit(0.5 / s["n"]) + (far * (0.5 / spread) if spread > 0 else F.lit(0.5 / s["n"]))
+    chance = (F.lit(1.0) if s["n"] <= SAMPLE_POINTS else F.least(F.lit(1.0), share * SAMPLE_POINTS))
+    rows = (points.select("x", "y", chance.alias("p"), F.rand(SEED).alias("u"))
+            .where("u < p").select((1 / F.col("p")).alias("w"), "x", "y").collect())
+    return np.array(rows, dtype=float).reshape(-1, 3)
 
 
 def _lloyd(pts: np.ndarray, w: np.ndarray, c: np.ndarray) -> tuple[float, np.ndarray]:
-    """Weighted Lloyd iterations on summary cells; returns (cost, centres)."""
+    """Weighted Lloyd iterations on sampled points; returns (cost, centres)."""
     for _ in range(MAX_ITER):
         lab = ((pts[:, None, :] - c[None]) ** 2).sum(-1).argmin(1)
         sums = np.zeros_like(c)
@@ -116,28 +110,12 @@ def _lloyd(pts: np.ndarray, w: np.ndarray, c: np.ndarray) -> tuple[float, np.nda
     return float((w * ((pts - c[lab]) ** 2).sum(1)).sum()), c
 
 
-def _coarsen(summary: np.ndarray, target: int) -> np.ndarray:
-    """Merge summary cells into the finest coarser grid with at most
-    ``target`` cells (weighted means), on the driver."""
-    w, pts = summary[:, 0], summary[:, 1:]
-    for size in CELL_SIZES:
-        keys = np.floor(pts / size)
-        uniq, inv = np.unique(keys, axis=0, return_inverse=True)
-        if len(uniq) <= target or size == CELL_SIZES[-1]:
-            inv = inv.ravel()
-            cw = np.bincount(inv, weights=w)
-            cx = np.bincount(inv, weights=w * pts[:, 0]) / cw
-            cy = np.bincount(inv, weights=w * pts[:, 1]) / cw
-            return np.column_stack([cw, cx, cy])
-    return summary
-
-
 def _seedings(summary: np.ndarray, k: int, restarts: int, rng,
               keep: int) -> list[tuple[float, np.ndarray]]:
-    """Weighted k-means++ with Lloyd from many starts on a coarse version of
-    the summary; the best ``keep`` distinct solutions are then polished by
-    Lloyd on the full summary."""
-    coarse = _coarsen(summary, SEED_CELLS)
+    """Weighted k-means++ with Lloyd from many starts on a part of the sample;
+    the best ``keep`` distinct solutions are then polished by
+    Lloyd on the full sample."""
+    coarse = summary[rng.permutation(len(summary))[:SEED_POINTS]]
     w, pts = coarse[:, 0], coarse[:, 1:]
     out = []
     for _ in range(restarts):
@@ -211,7 +189,7 @@ def fit_many(points: DataFrame, ks, max_iter: int = MAX_ITER, seed: int = SEED,
     summary and refining every candidate in the same passes."""
     pts = points.select("x", "y").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        summary = _grid_summary(pts)
+        summary = _weighted_sample(pts)
         if len(summary) == 0:
             raise ValueError("no points to cluster")
         rng = np.random.default_rng(seed)

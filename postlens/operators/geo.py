@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from postlens.functions.text import drop_one_cr
 
 # A finite decimal number: sign, digits with optional fraction, optional exponent.
-DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-DIGITS_RE = r"^[0-9]+$"
+DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DIGITS_RE = r"^[0-9]+\z"
 
 VALID_X = (-180.0, 180.0)
 VALID_Y = (-90.0, 90.0)
@@ -63,8 +63,11 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     # them from there keeps point detection cheap on very long lines
     line = F.col("line")
     first = F.substring_index(line, ",", 1)
-    second = F.when(F.instr(line, ",") > 0, drop_one_cr(
-        F.substring_index(F.substring_index(line, ",", 2), ",", -1)))
+    head = F.substring_index(line, ",", 2)
+    field = F.substring_index(head, ",", -1)
+    # a return ends the second field only where the line ends with it
+    second = F.when(F.instr(line, ",") > 0, F.when(
+        F.length(head) == F.length(line), drop_one_cr(field)).otherwise(field))
     df = (df.withColumn("px", decimal_value(first))
           .withColumn("py", decimal_value(second))
           .withColumn("is_point", F.col("px").isNotNull() & F.col("py").isNotNull())

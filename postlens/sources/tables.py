@@ -11,7 +11,8 @@ folder and a batch read never scans the data to guess types.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FEED_SCHEMA = T.StructType([
@@ -37,19 +38,6 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread input that arrives in fewer partitions than the cluster has
-    task slots (a small file is one row group, hence one task) over all of
-    them, so the text work that follows runs in parallel.  Input that already
-    splits into enough partitions is left as read: for it a shuffle would
-    only add cost.  The round-robin repartition sorts rows first, so a retried
-    task sees the same rows."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """The post feed as a bounded table."""
     return spark.read.schema(FEED_SCHEMA).parquet(path)
@@ -82,6 +70,30 @@ def read_feed_stream(spark: SparkSession, path: str,
     return reader.parquet(root)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw text lines (geo or review) as landed, one row per line."""
-    return spread(spark.read.schema(LINES_SCHEMA).parquet(path))
+def read_lines(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
+    """Raw text lines (geo or review) as landed, one row per line.  ``partitions``
+    deals the lines over so many tasks, for files that cannot be split."""
+    lines = spark.read.schema(LINES_SCHEMA).parquet(path)
+    return lines.repartition(partitions) if partitions else lines
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Folders of plain text files as numbered lines, the table that
+    :func:`read_lines` reads: line_id, source_file, line_no, line.
+
+    Lines end at a line feed; a carriage return before it stays.  Line numbers
+    follow each file's order, line ids the order of files and lines.  Large files
+    are read in parallel blocks: the lines of each block are counted first, and
+    only a row per block is put in order in one place."""
+    lines = (spark.read.option("recursiveFileLookup", True).text(path, lineSep="\n")
+             .select(F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_block_start").alias("block"),
+                     F.monotonically_increasing_id().alias("at"), F.col("value").alias("line")))
+    blocks = lines.groupBy("source_file", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    order = Window.orderBy("source_file", "block").rowsBetween(Window.unboundedPreceding, -1)
+    in_file = (Window.partitionBy("source_file").orderBy("block")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = blocks.select("source_file", "block", "first", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("before"),
+                            F.coalesce(F.sum("n").over(in_file), F.lit(0)).alias("in_file"))
+    place = F.col("at") - F.col("first") + 1
+    return lines.join(offsets, ["source_file", "block"]).select(
+        (F.col("before") + place).alias("line_id"), "source_file", (F.col("in_file") + place).alias("line_no"), "line")

@@ -87,10 +87,10 @@ def pane_users_hll(posts: DataFrame) -> DataFrame:
 
 
 def pane_tags_hll(posts: DataFrame) -> DataFrame:
-    """Per pane: HLL sketch of tag keys."""
+    """Per pane: HLL sketch of tag keys, hashed because sketches ignore empty strings."""
     return (_pane(posts).select("pane_us", F.explode("tags").alias("tag"))
             .groupBy("pane_us")
-            .agg(F.hll_sketch_agg("tag", HLL_LG_K).alias("tags")))
+            .agg(F.hll_sketch_agg(F.xxhash64("tag"), HLL_LG_K).alias("tags")))
 
 
 def pane_lengths(posts: DataFrame) -> DataFrame:

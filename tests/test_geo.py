@@ -11,6 +11,7 @@ from postlens import sqltext
 from postlens.operators import clustering as cl
 from postlens.operators import geo
 from postlens.plans import geo_jobs as gj
+from postlens.sources.tables import read_text_lines
 from tests.conftest import assert_matches_sql
 
 GEO_QUERIES = ["geo_point_ingest", "geo_message_ingest", "geo_line_parse", "geo_rejects",
@@ -152,3 +153,25 @@ def test_cluster_hashtags_ranked(spark, sf0001):
         ranked = sorted((r for r in rows if r["cluster"] == cluster), key=lambda r: r["rank"])
         assert [r["rank"] for r in ranked] == list(range(1, len(ranked) + 1))
         assert [(-r["n"], r["tag"]) for r in ranked] == sorted((-r["n"], r["tag"]) for r in ranked)
+
+
+def test_returns_inside_a_line_are_no_line_ends(spark):
+    rows = [(1, "1,2,12\r,7,m"), (2, "1,2\r\r"), (3, "1,2\r,12,7,m"), (4, "1,2\r"), (5, "1,2,12,7,m\r")]
+    lines = spark.createDataFrame([(i, "f", i, t) for i, t in rows], "line_id long, source_file string, line_no long, line string")
+    assert {r.line_id for r in geo.geo_line_parse(lines).collect()} == {5}
+    assert {r.line_id for r in geo.geo_points(lines).collect()} == {1, 4, 5}
+
+
+def test_widely_spread_points_can_be_clustered(spark):
+    points = spark.range(200_000).selectExpr("id as line_id", "(id % 500) * 10d as x", "floor(id / 500) * 10d as y")
+    model = cl.fit_clusters(points, 4)
+    assert model.k == 4 and model.cost > 0
+
+
+def test_text_files_become_numbered_lines(spark, tmp_path):
+    (tmp_path / "a.txt").write_bytes("x,y\r\n1,2,3,4,é\n".encode())
+    (tmp_path / "b.txt").write_bytes(b"\n5,6")
+    found = read_text_lines(spark, str(tmp_path)).orderBy("line_id").collect()
+    assert [(r.line_id, r.source_file[-5:], r.line_no, r.line) for r in found] == [
+        (1, "a.txt", 1, "x,y\r"), (2, "a.txt", 2, "1,2,3,4,é"), (3, "b.txt", 1, ""), (4, "b.txt", 2, "5,6")]
+    assert {r.line_id for r in geo.geo_points(read_text_lines(spark, str(tmp_path))).collect()} == {2, 4}

@@ -201,3 +201,10 @@ def test_sentiment_metrics_consistent(spark, sf001):
     sample = run.sample().collect()
     assert [r["rank"] for r in sample] == list(range(1, min(100, len(ev)) + 1))
     assert [r["line_id"] for r in sample] == sorted(r["line_id"] for r in ev)[:100]
+
+
+def test_training_stops_with_a_row_without_features(spark):
+    rows = [(i, float(i % 2), [i % 2 + 1, i % 7 + 3], [1.0, 1.0]) for i in range(60)] + [(60, 1.0, [], [])]
+    df = spark.createDataFrame(rows, "line_id long, label double, buckets array<int>, counts array<double>")
+    model = svm.train(df, max_rounds=30, num_buckets=16)
+    assert model.rounds < 30 and model.objective - model.dual <= 0.005 * model.objective
