@@ -81,11 +81,11 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Folders of plain text files as numbered lines, the table that
     :func:`read_lines` reads: line_id, source_file, line_no, line.
 
-    Lines end at a line feed; a carriage return before it stays.  Line numbers
+    Lines end at a line feed, a carriage return, or a return and a feed.  Line numbers
     follow each file's order, line ids the order of files and lines.  Large files
     are read in parallel blocks: the lines of each block are counted first, and
     only a row per block is put in order in one place."""
-    lines = (spark.read.option("recursiveFileLookup", True).text(path, lineSep="\n")
+    lines = (spark.read.option("recursiveFileLookup", True).text(path)
              .select(F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_block_start").alias("block"),
                      F.monotonically_increasing_id().alias("at"), F.col("value").alias("line")))
     blocks = lines.groupBy("source_file", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))

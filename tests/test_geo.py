@@ -173,5 +173,5 @@ def test_text_files_become_numbered_lines(spark, tmp_path):
     (tmp_path / "b.txt").write_bytes(b"\n5,6")
     found = read_text_lines(spark, str(tmp_path)).orderBy("line_id").collect()
     assert [(r.line_id, r.source_file[-5:], r.line_no, r.line) for r in found] == [
-        (1, "a.txt", 1, "x,y\r"), (2, "a.txt", 2, "1,2,3,4,é"), (3, "b.txt", 1, ""), (4, "b.txt", 2, "5,6")]
+        (1, "a.txt", 1, "x,y"), (2, "a.txt", 2, "1,2,3,4,é"), (3, "b.txt", 1, ""), (4, "b.txt", 2, "5,6")]
     assert {r.line_id for r in geo.geo_points(read_text_lines(spark, str(tmp_path))).collect()} == {2, 4}
