@@ -26,7 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 K = 4
@@ -44,11 +44,13 @@ MOVE_TOL = 1e-9
 
 @dataclass
 class GeoClusters:
-    """Fitted centres, indexed by stable cluster number."""
+    """Fitted centres, indexed by stable cluster number, with the cost of the points
+    they were fitted to and the size of the smallest cluster."""
 
     centres: list[tuple[float, float]]
     cost: float
     iterations: int
+    smallest: int
 
     @property
     def k(self) -> int:
@@ -65,6 +67,17 @@ class GeoClusters:
         rows = [(i, float(c[0]), float(c[1])) for i, c in enumerate(self.centres)]
         return spark.createDataFrame(rows, "cluster int, x double, y double")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, for :func:`load_clusters`."""
+        (self.centres_frame(spark).select("*", F.lit(self.cost).alias("cost"), F.lit(self.iterations).alias("iterations"),
+                                          F.lit(self.smallest).alias("smallest")).coalesce(1).write.parquet(path))
+
+
+def load_clusters(spark: SparkSession, path: str) -> GeoClusters:
+    """A model that :meth:`GeoClusters.save` wrote."""
+    rows = spark.read.parquet(path).orderBy("cluster").collect()
+    return GeoClusters([(r["x"], r["y"]) for r in rows], rows[0]["cost"], rows[0]["iterations"], rows[0]["smallest"])
+
 
 def nearest(centres, x: str = "x", y: str = "y") -> Column:
     """Struct ``(dist2, cluster)`` of the nearest centre, as one expression."""
@@ -140,17 +153,18 @@ def _seedings(summary: np.ndarray, k: int, restarts: int, rng,
 
 
 def _refine_many(points: DataFrame, starts: list[np.ndarray],
-                 max_iter: int) -> list[tuple[np.ndarray, float, int]]:
+                 max_iter: int) -> list[tuple[np.ndarray, float, int, int]]:
     """Lloyd iterations over all points for several centre sets at once.
 
     Each iteration is one pass: every point yields its nearest centre under
     each still-moving set, and one aggregation per (set, cluster) returns the
-    new means and costs.  Returns (centres, cost, rounds) per set.
+    new means and costs.  Returns (centres, cost, rounds, smallest size) per set.
     """
     cands = [[tuple(v) for v in c] for c in starts]
     done = [False] * len(cands)
     costs = [float("inf")] * len(cands)
     rounds = [0] * len(cands)
+    smallest = [0] * len(cands)
     for it in range(1, max_iter + 1):
         active = [j for j in range(len(cands)) if not done[j]]
         if not active:
@@ -177,16 +191,17 @@ def _refine_many(points: DataFrame, starts: list[np.ndarray],
             moved = max(max(abs(a[0] - b[0]), abs(a[1] - b[1])) for a, b in zip(new, c))
             costs[j] = sum(r["d2"] for r in mine)
             rounds[j] = it
+            smallest[j] = min(r["n"] for r in mine)
             cands[j] = new
             if moved <= MOVE_TOL and not empty:
                 done[j] = True
-    return [(np.array(c), costs[j], rounds[j]) for j, c in enumerate(cands)]
+    return [(np.array(c), costs[j], rounds[j], smallest[j]) for j, c in enumerate(cands)]
 
 
 def fit_many(points: DataFrame, ks, max_iter: int = MAX_ITER, seed: int = SEED,
              restarts: int = RESTARTS, refined: int = REFINED) -> dict[int, GeoClusters]:
-    """Fit k centres to ``points(x, y)`` for each k, sharing one grid
-    summary and refining every candidate in the same passes."""
+    """Fit k centres to ``points(x, y)`` for each k, sharing one
+    sample and refining every candidate in the same passes."""
     pts = points.select("x", "y").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         summary = _weighted_sample(pts)
@@ -202,12 +217,12 @@ def fit_many(points: DataFrame, ks, max_iter: int = MAX_ITER, seed: int = SEED,
     finally:
         pts.unpersist()
     result = {}
-    for k, (centres, cost, rounds) in zip(owners, refined_sets):
+    for k, (centres, cost, rounds, smallest) in zip(owners, refined_sets):
         if k not in result or cost < result[k].cost:
             order = sorted(range(len(centres)), key=lambda i: tuple(centres[i]))
             result[k] = GeoClusters(
                 centres=[tuple(float(v) for v in centres[i]) for i in order],
-                cost=float(cost), iterations=rounds)
+                cost=float(cost), iterations=rounds, smallest=smallest)
     return result
 
 

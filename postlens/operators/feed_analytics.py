@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from postlens.operators.feed import measured, posts
 from postlens.operators.feed_stats import TOP_K, top_k
+from postlens.session import ensure_checkpoint_dir
 
 
 def _entries(values: Column | str) -> Column:
@@ -63,13 +64,42 @@ def hashtag_cooccurrence(feed: DataFrame) -> DataFrame:
     sets = (measured(feed).select(F.array_sort(F.array_distinct("tags")).alias("s"))
             .where(F.size("s") >= 2)
             .groupBy("s").agg(F.count(F.lit(1)).alias("w")))
-    s = F.col("s")
-    pairs = F.flatten(F.transform(s, lambda a, i: F.transform(
-        F.slice(s, i + 2, F.size(s)), lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b")))))
-    return (sets.select("w", F.inline(pairs))
+    # two generators: the pairs of a set pass one by one, never as one array
+    firsts = sets.select("w", "s", F.posexplode("s").alias("i", "tag_a"))
+    return (firsts.select("w", "tag_a", F.explode(F.slice("s", F.col("i") + 2, F.size("s"))).alias("tag_b"))
             .groupBy("tag_a", "tag_b").agg(F.sum("w").cast("long").alias("n")))
 
 
+def repost_cascades(feed: DataFrame) -> DataFrame:
+    """Per post with reposts: all its direct and indirect reposts, the longest chain
+    and the authors.
+
+    A post counts once, as first delivered.  Every round doubles the steps that a
+    repost has looked back, so long chains take few rounds.  Chains that run in a
+    circle have no origin and are left out: once they alone remain, a round no
+    longer finishes any repost."""
+    ensure_checkpoint_dir(feed.sparkSession)
+    found = (feed.groupBy("post_id").agg(F.min(F.struct("arrived_at", "user_id", "repost_of")).alias("first"))
+             .select("post_id", "first.user_id", "first.repost_of").checkpoint())
+    chains = found.where(F.col("repost_of").isNotNull()).select(
+        "post_id", "user_id", F.col("repost_of").alias("up"), F.lit(1).cast("long").alias("steps"), F.lit(False).alias("done"))
+    before, still = None, -1
+    while still and still != before:
+        ahead = chains.select(F.col("post_id").alias("up"), F.col("up").alias("next"),
+                              F.col("steps").alias("more"), F.col("done").alias("ended"))
+        moved = chains.where(~F.col("done")).join(ahead, "up", "left").select(
+            "post_id", "user_id", F.coalesce("next", "up").alias("up"),
+            (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"), F.coalesce("ended", F.lit(True)).alias("done"))
+        chains = chains.where("done").union(moved).checkpoint()
+        before, still = still, chains.where(~F.col("done")).count()
+    origins = chains.where("done").groupBy(F.col("up").alias("origin_id")).agg(
+        F.count(F.lit(1)).alias("reposts"), F.count_if(F.col("steps") == 1).alias("direct"),
+        F.max("steps").cast("int").alias("depth"), F.count_distinct("user_id").alias("users"))
+    known = found.select(F.col("post_id").alias("origin_id"), F.lit(True).alias("known"))
+    return origins.join(known, "origin_id", "left").select(
+        "origin_id", F.coalesce("known", F.lit(False)).alias("in_feed"), "reposts", "direct", "depth", "users")
+
+
 def user_post_stats(feed: DataFrame) -> DataFrame:
     m = measured(feed)
     return m.groupBy("user_id").agg(

@@ -19,6 +19,7 @@ from postlens.functions.time import (
 )
 
 TOP_K = 10
+MINUTE_US = 60 * SECOND_US
 
 
 def top_k(df: DataFrame, partition: list[str], order: list[Column],
@@ -264,18 +265,51 @@ def approx_top_hashtags(pane_tag_summary: DataFrame, k: int = TOP_K) -> DataFram
     out``, so ``n <= n_est <= n + sum(r)``; since r <= piece total / (kept + 1),
     the error is at most N / (kept + 1).
     """
-    tops = pane_tag_summary.where(F.col("tag").isNotNull())
-    pieces = pane_tag_summary.where(F.col("tag").isNull())
-    per_tag = to_windows(tops, "pane_us", ["tag"],
+    per_tag = to_windows(pane_tag_summary, "pane_us", ["tag"],
                          [F.sum("n").alias("lower"), F.sum("residual").alias("res_in")])
-    per_window = to_windows(pieces, "pane_us", [],
-                            [F.sum("residual").alias("res_all"), F.sum("total").alias("total")])
+    per_window = to_windows(pane_tag_summary.where("top"), "pane_us", [], [F.sum("residual").alias("res_all")])
     est = (per_tag.join(per_window.select("window_start_us", "res_all"), "window_start_us")
            .withColumn("n_est", (F.col("lower") + F.col("res_all") - F.col("res_in")).cast("long")))
     return (top_k(est, ["window_start"], [F.desc("n_est"), F.asc("tag")], k)
             .select("window_start", "window_end", "rank", "tag", "n_est"))
 
 
+def hashtag_bursts(second_stats: DataFrame, second_tags: DataFrame, deviations: float = 3.0,
+                   least: int = 5) -> DataFrame:
+    """Minutes in which a tag is used far more often than in the hour before: more than
+    its mean per minute plus some standard deviations, and at least ``least`` times.
+
+    Only minutes after a full hour of posts are judged.  A tag's history is one row
+    per minute that used it; the others count as 0."""
+    def minute(us: str = "second_us") -> Column:
+        return F.col(us) - F.pmod(F.col(us), F.lit(MINUTE_US))
+
+    begin = second_stats.agg(F.min(minute()).alias("us")).first()["us"]
+    counts = second_tags.groupBy(minute().alias("minute_us"), "tag").agg(F.sum("n").alias("n"))
+    hour = Window.partitionBy("tag").orderBy("minute_us").rangeBetween(-60 * MINUTE_US, -1)
+    used = [F.coalesce(F.sum(c).over(hour), F.lit(0)).cast("double") for c in (F.col("n"), F.col("n") * F.col("n"))]
+    judged = counts.select("minute_us", "tag", "n", used[0].alias("total"), used[1].alias("squares"))
+    # in sixtieths, so that whole numbers are compared as they are
+    sd = F.sqrt(60 * F.col("squares") - F.col("total") * F.col("total"))
+    return (judged.withColumn("sd", sd)
+            .where((F.col("n") >= least) & (60 * F.col("n") > F.col("total") + deviations * F.col("sd"))
+                   & (F.col("minute_us") >= F.lit(begin).cast("long") + 60 * MINUTE_US))
+            .select(to_ts("minute_us").alias("minute_start"), "tag", "n",
+                    (F.col("total") / 60).alias("mean"), (F.col("sd") / 60).alias("sd")))
+
+
+def live_reports(second_stats: DataFrame, second_tags: DataFrame, period_s: int) -> DataFrame:
+    """Per period with a post, the report of the last window that ended by then:
+    ``as_of`` (the period's end) and the columns of :func:`stream_report`'s windows."""
+    period = period_s * SECOND_US
+    found = stream_report(second_stats, second_tags).where("scope = 'window'").drop("scope")
+    end = F.unix_micros("window_end")
+    ended = found.withColumn("as_of", to_ts(end + F.pmod(-end, F.lit(period))))
+    inside = F.unix_micros("window_start") >= F.unix_micros("as_of") - period
+    return (ended.where(inside).groupBy("as_of")
+            .agg(F.max_by(F.struct(*found.columns), "window_start").alias("r")).select("as_of", "r.*"))
+
+
 def window_sentiment_share(pane_sentiment: DataFrame) -> DataFrame:
     merged = [F.sum("posts").alias("posts"), F.sum("positive").alias("positive")]
     return (to_windows(_panes(pane_sentiment, [], merged), "pane_us", [], merged)

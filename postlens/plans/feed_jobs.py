@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postlens.operators import feed as fd
 from postlens.operators import feed_analytics as fa
 from postlens.operators import feed_stats as st
-from postlens.session import fresh_dir
+from postlens.session import fresh_dir, written
 from postlens.sources.tables import read_feed, read_feed_stream, table_path
 from postlens.streaming import landing
 from postlens.streaming.partials import stream_partials
@@ -150,6 +150,12 @@ def trending_hashtags(spark, data_dir):
     return st.trending_hashtags(feed_partials(spark, data_dir, ["second_tags"])["second_tags"])
 
 
+def hashtag_bursts(spark, data_dir):
+    """Minutes in which a hashtag is used far more often than in the hour before."""
+    p = feed_partials(spark, data_dir, ["second_stats", "second_tags"])
+    return st.hashtag_bursts(p["second_stats"], p["second_tags"])
+
+
 # ------------------------------------------------------------- approximate
 
 def approx_distinct_users_per_window(spark, data_dir):
@@ -190,6 +196,11 @@ def hashtag_cooccurrence(spark, data_dir):
     return fa.hashtag_cooccurrence(_feed(spark, data_dir))
 
 
+def repost_cascades(spark, data_dir):
+    """How far each post spread: its direct and indirect reposts."""
+    return fa.repost_cascades(_feed(spark, data_dir))
+
+
 def user_post_stats(spark, data_dir):
     return fa.user_post_stats(_feed(spark, data_dir))
 
@@ -204,23 +215,27 @@ def approx_distinct_users_by_lang(spark, data_dir):
 
 # ------------------------------------------------------------- landing
 
-def _landed(spark, data_dir) -> str:
-    out = fresh_dir(spark, "feed-landing")
-    landing.run_landing(spark, table_path(data_dir, "feed_posts"), out)
+def _landed(spark, data_dir, table: str, out_dir: str | None, files: int | None) -> str:
+    """Land one table of the feed under ``out_dir``, where an earlier run is resumed."""
+    out = out_dir or fresh_dir(spark, "feed-landing")
+    landing.run_landing(spark, table_path(data_dir, "feed_posts"), out, names=[table], max_files_per_trigger=files)
     return out
 
 
-def feed_landing(spark, data_dir):
+def feed_landing(spark, data_dir, out_dir=None, files_per_trigger=None):
     """Land the feed as a stream; the posts table once the input is consumed."""
-    return landing.read_posts(spark, _landed(spark, data_dir))
+    return landing.read_posts(spark, _landed(spark, data_dir, "posts", out_dir, files_per_trigger))
 
 
-def feed_rejects(spark, data_dir):
-    return landing.read_rejects(spark, _landed(spark, data_dir))
+def feed_rejects(spark, data_dir, out_dir=None, files_per_trigger=None):
+    """The quarantine table of posts without text, landed as a stream."""
+    return landing.read_rejects(spark, _landed(spark, data_dir, "rejects", out_dir, files_per_trigger))
 
 
-def feed_upsert(spark, data_dir):
-    return landing.read_upserted(spark, _landed(spark, data_dir))
+def feed_upsert(spark, data_dir, out_dir=None, files_per_trigger=None, posts_dir=None):
+    """Land the feed as a stream and write the posts table, one row per post id."""
+    landed = _landed(spark, data_dir, "upserts", out_dir, files_per_trigger)
+    return written(landing.read_upserted(spark, landed), "posts", posts_dir)
 
 
 def post_stream(spark, data_dir):

@@ -13,12 +13,14 @@ from postlens.functions.time import SLIDE_S, bucket_us
 from postlens.operators import feed_stats as st
 from postlens.operators import classification as svm
 from postlens.operators import reviews as rv
-from postlens.session import fresh_dir
+from postlens.session import fresh_dir, written
 from postlens.sources.tables import read_lines, table_path
 from postlens.streaming.partials import stream_partials
 
 SAMPLE_ROWS = 100
 SWEEP_REGS = (0.001, 0.01, 0.1, 1.0)
+# Least and most tokens of the sentence length bands.
+LENGTH_BANDS = ((0, 4), (5, 9), (10, 14), (15, 19), (20, 39), (40, None))
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,13 +34,19 @@ def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class SentimentRun:
-    """One training run: features, the fitted model and scored evaluated rows."""
+    """One run: features, the model and scored evaluated rows.
 
-    def __init__(self, spark: SparkSession, data_dir: str, reg: float = svm.REG):
+    ``model_dir`` names a saved model to score with.  Without one a model is trained
+    and saved in a new folder, which ``model_dir`` then names."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, reg: float = svm.REG, model_dir: str | None = None):
         self.spark = spark
         self.reg = reg
         self.reviews = labelled(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-        self.model = svm.train(self.reviews.where(F.col("split") == "train"), reg)
+        self.model_dir = model_dir or fresh_dir(spark, "svm-model")
+        if not model_dir:
+            svm.train(self.reviews.where(F.col("split") == "train"), reg).save(spark, self.model_dir)
+        self.model = svm.load_model(spark, self.model_dir)
         self.evaluated = svm.score(self.model, rv.evaluated(self.reviews)).persist(
             StorageLevel.MEMORY_AND_DISK)
 
@@ -62,12 +70,15 @@ class SentimentRun:
                 .select("rank", "line_id", "sentence", "prediction", "label"))
 
 
-def labeled_text_ingest(spark, data_dir):
+def labeled_text_ingest(spark, data_dir, rejected_dir=None):
+    """Valid reviews; invalid lines go to the quarantine table."""
+    review_rejects(spark, data_dir, rejected_dir)
     return rv.valid_reviews(_lines(spark, data_dir))
 
 
-def review_rejects(spark, data_dir):
-    return rv.review_rejects(_lines(spark, data_dir))
+def review_rejects(spark, data_dir, rejected_dir=None):
+    """The quarantine table of invalid lines, as written."""
+    return written(rv.review_rejects(_lines(spark, data_dir)), "review-rejects", rejected_dir)
 
 
 def hashing_tf(spark, data_dir):
@@ -94,22 +105,36 @@ def svm_train(spark, data_dir):
     return SentimentRun(spark, data_dir).model.weights_frame(spark)
 
 
-def svm_predict(spark, data_dir):
-    return SentimentRun(spark, data_dir).evaluated.select(
+def svm_predict(spark, data_dir, model_dir=None):
+    return SentimentRun(spark, data_dir, model_dir=model_dir).evaluated.select(
         "line_id", "label", "margin", "prediction", "in_test")
 
 
-def auroc(spark, data_dir):
-    return SentimentRun(spark, data_dir).metrics().select(
+def auroc(spark, data_dir, model_dir=None):
+    return SentimentRun(spark, data_dir, model_dir=model_dir).metrics().select(
         "scope", "positives", "negatives", "auroc", "auroc_margin")
 
 
-def svm_confusion(spark, data_dir):
-    return SentimentRun(spark, data_dir).metrics().select("scope", "tp", "fp", "tn", "fn")
+def svm_confusion(spark, data_dir, model_dir=None):
+    return SentimentRun(spark, data_dir, model_dir=model_dir).metrics().select("scope", "tp", "fp", "tn", "fn")
+
 
+def prediction_sample(spark, data_dir, model_dir=None):
+    return SentimentRun(spark, data_dir, model_dir=model_dir).sample()
 
-def prediction_sample(spark, data_dir):
-    return SentimentRun(spark, data_dir).sample()
+
+def review_length_quality(spark, data_dir, model_dir=None):
+    """The model's quality on test reviews by sentence length, in tokens."""
+    tested = (SentimentRun(spark, data_dir, model_dir=model_dir).evaluated.where("in_test")
+              .withColumn("n", F.size(tx.tokens("sentence"))))
+    rows = []
+    for low, high in LENGTH_BANDS:
+        band = tested.where((F.col("n") >= low) & (F.col("n") <= high if high else F.lit(True)))
+        c = svm.confusion(band).first()
+        rows.append((low, high, c["tp"] + c["fn"], c["tn"] + c["fp"],
+                     svm.auroc_hard(c["tp"], c["fp"], c["tn"], c["fn"]), svm.auroc_margin(band)))
+    return spark.createDataFrame(rows, "min_tokens int, max_tokens int, positives bigint, negatives bigint, "
+                                       "auroc double, auroc_margin double")
 
 
 def token_label_counts(spark, data_dir):
@@ -172,15 +197,15 @@ def svm_reg_sweep(spark, data_dir, regs=SWEEP_REGS):
         rows, "reg double, objective double, test_auroc double, test_auroc_margin double")
 
 
-def sentiment_report(spark, data_dir):
+def sentiment_report(spark, data_dir, out_dir=None):
     """Raw sentences to predictions: returns every evaluated review with its
-    prediction; writes the rejected lines, the metrics per scope, the first
-    100 evaluated rows and the model under a fresh report folder."""
+    prediction; prints the first 100 of them and writes the rejected lines, the
+    metrics per scope and the weights under ``out_dir`` (by default a new folder)."""
     run = SentimentRun(spark, data_dir)
-    out = fresh_dir(spark, "sentiment-report")
+    out = out_dir or fresh_dir(spark, "sentiment-report")
     rv.review_rejects(_lines(spark, data_dir)).write.parquet(f"{out}/rejected")
     run.metrics().write.parquet(f"{out}/metrics")
-    run.sample().write.parquet(f"{out}/sample")
+    run.sample().show(SAMPLE_ROWS, truncate=False)
     run.model.weights_frame(spark).write.parquet(f"{out}/model")
     return run.evaluated.select("line_id", "sentence", "label", "prediction", "in_test")
 

@@ -8,10 +8,13 @@ only set here when it is missing on a local-mode session, as in tests.
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+log = logging.getLogger(__name__)
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -68,6 +71,15 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/postlens/{name}-{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:
+    """Write a result table to the new folder ``out_dir`` (by default one under the
+    checkpoint root), log where it is, and read it back."""
+    path = out_dir or fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    log.info("%s written to %s", name, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable: point the context at the root."""
     if not spark.sparkContext.getCheckpointDir():

@@ -11,7 +11,7 @@ folder and a batch read never scans the data to guess types.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,8 +52,8 @@ def _stream_root(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """
     path = path.rstrip("/")
     name = path.rsplit("/", 1)[-1]
-    files = spark.read.schema(FEED_SCHEMA).parquet(path).inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
+    first = spark.read.format("binaryFile").load(path).select("path").first()
+    if first and first["path"].endswith("/" + name):
         return path.rsplit("/", 1)[0] or "/", name
     return path, None
 
@@ -77,16 +77,18 @@ def read_lines(spark: SparkSession, path: str, partitions: int | None = None) ->
     return lines.repartition(partitions) if partitions else lines
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str, source_file: Column | None = None) -> DataFrame:
     """Folders of plain text files as numbered lines, the table that
     :func:`read_lines` reads: line_id, source_file, line_no, line.
 
     Lines end at a line feed, a carriage return, or a return and a feed.  Line numbers
     follow each file's order, line ids the order of files and lines.  Large files
     are read in parallel blocks: the lines of each block are counted first, and
-    only a row per block is put in order in one place."""
+    only a row per block is put in order in one place.  ``source_file`` makes a
+    file's name of its ``_metadata`` (by default its path)."""
+    named = F.col("_metadata.file_path") if source_file is None else source_file
     lines = (spark.read.option("recursiveFileLookup", True).text(path)
-             .select(F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_block_start").alias("block"),
+             .select(named.alias("source_file"), F.col("_metadata.file_block_start").alias("block"),
                      F.monotonically_increasing_id().alias("at"), F.col("value").alias("line")))
     blocks = lines.groupBy("source_file", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
     order = Window.orderBy("source_file", "block").rowsBetween(Window.unboundedPreceding, -1)

@@ -53,31 +53,35 @@ def merge_upserts(partials: DataFrame) -> DataFrame:
 
 
 class LandingWriter:
-    """``foreachBatch`` callback writing the three tables of one batch."""
+    """``foreachBatch`` callback writing the wanted tables of one batch."""
 
-    def __init__(self, out_dir: str):
+    def __init__(self, out_dir: str, names=TABLES):
         self.tables = BatchTables(out_dir)
+        self.names = names
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        shared = len(self.names) > 1
+        if shared:
+            batch = batch.persist()
         try:
             outputs = {"posts": batch.where(F.col("text").isNotNull()),
                        "rejects": rejects(batch),
                        "upserts": upsert_partial(batch)}
-            for name, df in outputs.items():
-                self.tables.write(name, df, batch_id)
+            for name in self.names:
+                self.tables.write(name, outputs[name], batch_id)
             self.tables.commit(batch.sparkSession, batch_id)
         finally:
-            batch.unpersist()
+            if shared:
+                batch.unpersist()
 
 
-def start_landing(spark: SparkSession, feed_path: str, out_dir: str, *,
+def start_landing(spark: SparkSession, feed_path: str, out_dir: str, *, names=TABLES,
                   available_now: bool = True, processing_time: str | None = None,
                   max_files_per_trigger: int | None = None):
     """Start the landing stream; restarting with the same ``out_dir``
     resumes after the last committed batch."""
     writer = (read_feed_stream(spark, feed_path, max_files_per_trigger).writeStream
-              .foreachBatch(LandingWriter(out_dir))
+              .foreachBatch(LandingWriter(out_dir, names))
               .option("checkpointLocation", f"{out_dir}/_checkpoint"))
     if available_now:
         writer = writer.trigger(availableNow=True)

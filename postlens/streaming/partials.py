@@ -36,8 +36,9 @@ from postlens.streaming.batches import BatchTables, read_table
 from postlens.sources.tables import FEED_SCHEMA, read_feed, read_feed_stream
 
 # Counters kept per pane and micro-batch by the approximate top-k summary.
-# The count error per window is at most N / (TOPK_COUNTERS + 1) < 0.001 N.
-TOPK_COUNTERS = 1000
+# The count error per window is at most N / (TOPK_COUNTERS + 1) = 0.001 N.  One more
+# rank is read, and up to 1000 Spark limits each pane before the shuffle.
+TOPK_COUNTERS = 999
 # HLL sketch precision: 2^14 registers, about 0.8% relative standard error.
 HLL_LG_K = 14
 # A post is late when it arrives more than this many seconds after its
@@ -118,29 +119,20 @@ def pane_lag(posts: DataFrame) -> DataFrame:
 def pane_tag_summary(posts: DataFrame) -> DataFrame:
     """Per pane, a top-k summary of tag counts with a residual bound.
 
-    Rows with a tag hold its exact count in this piece (pane and micro-batch)
-    for the ``TOPK_COUNTERS`` most used tags.  The row with a null tag holds
-    the piece's ``residual`` (the next largest count, an upper bound for every
-    tag left out) and ``total`` occurrences.  Every tag row also carries the
-    residual so readers can bound counts without another join.
+    Rows hold the exact counts in this piece (pane and micro-batch) of its
+    ``TOPK_COUNTERS`` most used tags.  Each also carries the piece's ``residual``
+    (the next largest count, an upper bound for every tag left out); ``top``
+    marks one row of each piece.
     """
     counts = (_pane(posts).select("pane_us", F.explode("tags").alias("tag"))
               .groupBy("pane_us", "tag").agg(F.count(F.lit(1)).alias("n")))
-    w = Window.partitionBy("pane_us").orderBy(F.desc("n"), "tag")
-    ranked = (counts.withColumn("rank", F.row_number().over(w))
+    pane = Window.partitionBy("pane_us")
+    ranked = (counts.withColumn("rank", F.row_number().over(pane.orderBy(F.desc("n"), "tag")))
               .where(F.col("rank") <= TOPK_COUNTERS + 1))
-    totals = counts.groupBy("pane_us").agg(F.sum("n").alias("total"))
-    residual = (ranked.where(F.col("rank") == TOPK_COUNTERS + 1)
-                .select("pane_us", F.col("n").alias("residual")))
-    pieces = (totals.join(residual, "pane_us", "left")
-              .select("pane_us", F.coalesce("residual", F.lit(0)).alias("residual"),
-                      "total"))
-    tops = (ranked.where(F.col("rank") <= TOPK_COUNTERS)
-            .join(pieces, "pane_us")
-            .select("pane_us", "tag", "n", "residual", F.lit(None).cast("long").alias("total")))
-    return tops.unionByName(
-        pieces.select("pane_us", F.lit(None).cast("string").alias("tag"),
-                      F.lit(None).cast("long").alias("n"), "residual", "total"))
+    left_out = F.max(F.when(F.col("rank") == TOPK_COUNTERS + 1, F.col("n"))).over(pane)
+    return (ranked.withColumn("residual", F.coalesce(left_out, F.lit(0)))
+            .where(F.col("rank") <= TOPK_COUNTERS)
+            .select("pane_us", "tag", "n", "residual", (F.col("rank") == 1).alias("top")))
 
 
 PARTIALS: dict[str, Callable[[DataFrame], DataFrame]] = {

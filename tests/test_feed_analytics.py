@@ -3,19 +3,23 @@ sketches and the landing stream."""
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from postlens import sqltext
+from postlens.operators import classification as svm
 from postlens.operators import feed_analytics as fa
 from postlens.operators import feed_stats as st
+from postlens.operators import reviews as rv
 from postlens.plans import feed_jobs as fj
 from postlens.plans import review_jobs as rj
-from postlens.streaming import landing
+from postlens.streaming import landing, live
 from postlens.streaming.partials import batch_partials, read_partials, start_partials_stream
 from tests.conftest import assert_matches_sql, duck_rows, spark_rows
 
@@ -139,13 +143,84 @@ def test_hashtag_folded_counts_brute_force(spark, odd):
 
 
 def test_window_sentiment_share(spark, sf0001):
-    share = fj.window_post_count(spark, sf0001).join(
-        rj.window_sentiment_share(spark, sf0001), ["window_start", "window_end"]).collect()
-    assert share
-    for r in share:
-        assert r["posts"] == r[2]
-        assert 0 <= r["positive"] <= r["posts"]
-        assert r["share"] == pytest.approx(r["positive"] / r["posts"])
+    model = svm.train(rj.labelled(spark, sf0001).where("split = 'train'"))
+    posts = rv.with_features(spark.read.parquet(f"{sf0001}/feed_posts.parquet").where("text is not null"), "text")
+    expected = {}
+    for r in posts.select(F.unix_seconds("arrived_at").alias("s"), "buckets", "counts").collect():
+        positive = sum(model.weights[b] * c for b, c in zip(r["buckets"], r["counts"])) > 0
+        for start in range(r["s"] // 30 * 30 - 270, r["s"] // 30 * 30 + 1, 30):
+            n, p = expected.get(start, (0, 0))
+            expected[start] = (n + 1, p + positive)
+    got = rj.window_sentiment_share(spark, sf0001).withColumn("s", F.unix_seconds("window_start")).collect()
+    assert {r["s"]: (r["posts"], r["positive"]) for r in got} == expected
+    assert all(r["share"] == r["positive"] / r["posts"] for r in got)
+
+
+def test_hashtag_bursts_brute_force(spark, sf001):
+    used, begin = {}, None
+    rows = (spark.read.parquet(f"{sf001}/feed_posts.parquet").where("text is not null")
+            .select(F.floor(F.unix_seconds("arrived_at") / 60).alias("m"), "text").collect())
+    begin = min(r["m"] for r in rows)
+    for r in rows:
+        for token in r["text"].split(" "):
+            if token.startswith("#"):
+                used.setdefault(token[1:], {}).setdefault(r["m"], 0)
+                used[token[1:]][r["m"]] += 1
+    expected = {}
+    for tag, by_minute in used.items():
+        for m, n in by_minute.items():
+            past = np.array([by_minute.get(m - i, 0) for i in range(1, 61)])
+            if n >= 5 and m >= begin + 60 and n > past.mean() + 3 * past.std():
+                expected[m, tag] = (n, pytest.approx(past.mean()), pytest.approx(past.std()))
+    got = fj.hashtag_bursts(spark, sf001).withColumn("m", F.floor(F.unix_seconds("minute_start") / 60)).collect()
+    assert expected and {(r["m"], r["tag"]): (r["n"], r["mean"], r["sd"]) for r in got} == expected
+
+
+def test_repost_cascades(spark):
+    # made up: a chain of nine reposts, a post outside the feed, a circle with a tail, a repeated delivery
+    posts = [(1, 1, 7, None)] + [(i, i, 7 + i % 2, i - 1) for i in range(2, 11)]
+    posts += [(11, 11, 9, 1), (11, 12, 9, 5), (20, 1, 1, 99), (30, 1, 1, 31), (31, 1, 1, 30), (32, 1, 1, 31), (40, 1, 1, 40)]
+    df = spark.createDataFrame(posts, "post_id long, arrived_at long, user_id long, repost_of long")
+    assert {tuple(r) for r in fa.repost_cascades(df).collect()} == {(1, True, 10, 2, 9, 3), (99, False, 1, 1, 1, 1)}
+    assert fa.repost_cascades(df.limit(0)).count() == 0
+
+
+def test_many_tags_in_one_post(spark):
+    text = " ".join(f"#t{i}" for i in range(1500))
+    df = spark.createDataFrame([(1, text), (2, "#t1 #t0 #t1")], "post_id long, text string")
+    got = fa.hashtag_cooccurrence(df)
+    assert got.count() == 1500 * 1499 // 2
+    assert [tuple(r) for r in got.where("n > 1").collect()] == [("t0", "t1", 2)]
+
+
+def test_landing_jobs_resume_and_write_one_table(spark, odd):
+    out = tempfile.mkdtemp(prefix="rejects-")
+    for _ in range(2):
+        assert_matches_sql(fj.feed_rejects(spark, odd, out, 1), sqltext.sql_for("feed_rejects"), odd)
+    assert {f for f in os.listdir(out) if not f.startswith("_")} == {"rejects"}
+    fj.feed_upsert(spark, odd, posts_dir=f"{out}/keyed")
+    assert_matches_sql(spark.read.parquet(f"{out}/keyed"), sqltext.sql_for("feed_upsert"), odd)
+
+
+def test_reports_published_while_the_stream_runs(spark, odd):
+    scratch = tempfile.mkdtemp(prefix="live-")
+    parts = _split_feed(spark, odd, 3, f"{scratch}/parts")
+    inbox, out = f"{scratch}/inbox", f"{scratch}/out"
+    os.makedirs(inbox)
+    for upto in (1, 2, 3):
+        # each turn stops the stream and starts it again
+        _land(spark, parts, inbox, upto)
+        query = live.start_live_report(spark, inbox, out)
+        query.processAllAvailable()
+        query.stop()
+        landed = spark.read.parquet(*parts[:upto])
+        expected = {}
+        seen = batch_partials(landed, live.NAMES)
+        for r in st.stream_report(seen["second_stats"], seen["second_tags"]).where("scope = 'window'").collect():
+            period = math.ceil(r["window_end"].timestamp() / live.PERIOD_S) * live.PERIOD_S
+            if r["window_start"].timestamp() >= period - live.PERIOD_S:
+                expected[period] = max(expected.get(period, r[1:]), r[1:], key=lambda w: w[0])
+        assert {r["as_of"].timestamp(): tuple(r)[1:] for r in live.read_live_report(spark, out).collect()} == expected
 
 
 def _split_feed(spark, folder, parts, out):

@@ -175,3 +175,51 @@ def test_text_files_become_numbered_lines(spark, tmp_path):
     assert [(r.line_id, r.source_file[-5:], r.line_no, r.line) for r in found] == [
         (1, "a.txt", 1, "x,y"), (2, "a.txt", 2, "1,2,3,4,é"), (3, "b.txt", 1, ""), (4, "b.txt", 2, "5,6")]
     assert {r.line_id for r in geo.geo_points(read_text_lines(spark, str(tmp_path))).collect()} == {2, 4}
+
+
+def test_saved_clusters_serve_other_jobs(spark, sf0001, sf001_clusters):
+    """One model, fitted on another folder, assigns points in every job."""
+    model, saved = sf001_clusters.clusters, sf001_clusters.model_dir
+    assert cl.load_clusters(spark, saved) == model
+    centres = np.array(model.centres)
+    points = {r["line_id"]: int(((centres - (r["x"], r["y"])) ** 2).sum(1).argmin())
+              for r in gj.geo_point_ingest(spark, sf0001).collect()}
+    assert {r["line_id"]: r["cluster"] for r in gj.message_cluster_pairs(spark, sf0001, saved).collect()} == points
+    expected, tags, users = {}, {}, {}
+    for r in gj.geo_line_parse(spark, sf0001).collect():
+        cluster = points[r["line_id"]]
+        users.setdefault(cluster, set()).add(r["user_id"])
+        for token in r["message"].split(" "):
+            if token.startswith("#"):
+                tags[cluster, token[1:]] = tags.get((cluster, token[1:]), 0) + 1
+        if r["ts_ms"] < gj.LAST_MS:
+            counts = expected.setdefault(r["ts_ms"] // gj.SHIFT_MS * 1800, [0] * 4)
+            counts[cluster] += 1
+    rows = gj.cluster_shift_per_window(spark, sf0001, saved).withColumn("s", F.unix_seconds("window_start")).collect()
+    assert {(r["s"], r["cluster"]): (r["points"], r["window_points"], r["share"]) for r in rows} == {
+        (s, i): (n, sum(counts), n / sum(counts)) for s, counts in expected.items() for i, n in enumerate(counts)}
+    assert all(tags[r["cluster"], r["tag"]] == r["n"] for r in gj.cluster_hashtags(spark, sf0001, saved).collect())
+    assert {r["cluster"]: r["users"] for r in gj.cluster_profile(spark, sf0001, saved).collect()} == {
+        c: len(u) for c, u in users.items()}
+
+
+def test_quarantine_tables_and_report_are_written(spark, odd, tmp_path):
+    gj.geo_line_parse(spark, odd, f"{tmp_path}/rejects")
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/rejects"), sqltext.sql_for("geo_rejects"), odd)
+    gj.geo_point_ingest(spark, odd, f"{tmp_path}/others")
+    listed = gj.geo_cluster_report(spark, odd, f"{tmp_path}/report").collect()
+    others = spark.read.parquet(f"{tmp_path}/others").count()
+    assert others + len(listed) == spark.read.parquet(f"{odd}/geo_lines.parquet").count()
+    assert spark.read.parquet(f"{tmp_path}/report/rejected").count() == others
+    assert sorted((r["cluster"], r["line_id"]) for r in listed) == [
+        (r["cluster"], r["line_id"]) for r in sorted(listed, key=lambda r: r["rank"])]
+
+
+def test_spam_flags_come_from_a_saved_model(spark, tmp_path):
+    # made-up lines: messages with "win" are flagged as spam
+    texts = [(f"1,2,3,4,{i % 2},{'win now' if i % 2 else 'see you'} {i % 5}") for i in range(200)]
+    texts += ["1,2,3,4,now win", "1,2,3,4,you see", "1,2,3,4,   ", "bad"]
+    spark.createDataFrame([(i, "f", i, t) for i, t in enumerate(texts)],
+                          "line_id long, source_file string, line_no long, line string").write.parquet(f"{tmp_path}/geo_lines.parquet")
+    got = {r["line_id"]: (r["message"], r["predicted_spam"]) for r in gj.spam_flag_fill(spark, str(tmp_path)).collect()}
+    assert got == {200: ("now win", 1), 201: ("you see", 0), 202: ("   ", 0)}

@@ -208,3 +208,45 @@ def test_training_stops_with_a_row_without_features(spark):
     df = spark.createDataFrame(rows, "line_id long, label double, buckets array<int>, counts array<double>")
     model = svm.train(df, max_rounds=30, num_buckets=16)
     assert model.rounds < 30 and model.objective - model.dual <= 0.005 * model.objective
+
+
+def test_saved_model_serves_other_jobs(spark, sf0001, tmp_path, capfd):
+    run = rj.SentimentRun(spark, sf0001)
+    again = rj.SentimentRun(spark, sf0001, model_dir=run.model_dir)
+    assert np.array_equal(again.model.weights, run.model.weights)
+    rows = run.evaluated.collect()
+    predicted = {r["line_id"]: (r["label"], float(sum(run.model.weights[b] * c for b, c in zip(r["buckets"], r["counts"])) > 0))
+                 for r in rows}
+    got = rj.svm_predict(spark, sf0001, run.model_dir).collect()
+    assert {r["line_id"]: (r["label"], r["prediction"]) for r in got} == predicted
+
+    tested = [r for r in rows if r["in_test"]]
+    bands = rj.review_length_quality(spark, sf0001, run.model_dir).collect()
+    for r in bands:
+        inside = [t for t in tested if r["min_tokens"] <= sum(t["counts"]) <= (r["max_tokens"] or np.inf)]
+        good, bad = ([t["margin"] for t in inside if t["label"] == label] for label in (1.0, 0.0))
+        assert (r["positives"], r["negatives"]) == (len(good), len(bad))
+        if good and bad:
+            wins = np.mean([(a > b) + (a == b) / 2 for a in good for b in bad])
+            assert r["auroc_margin"] == pytest.approx(wins)
+            assert r["auroc"] == pytest.approx(np.mean([((a > 0) - (b > 0) + 1) / 2 for a in good for b in bad]))
+        else:
+            assert r["auroc"] is None and r["auroc_margin"] is None
+
+    report = rj.sentiment_report(spark, sf0001, f"{tmp_path}/report").collect()
+    assert {(r["line_id"], r["in_test"]) for r in report} == {(r["line_id"], r["in_test"]) for r in rows}
+    assert "prediction" in capfd.readouterr().out
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/report/rejected"), sqltext.sql_for("review_rejects"), sf0001)
+
+
+def test_reg_sweep_objectives_grow(spark, sf0001):
+    sweep = rj.svm_reg_sweep(spark, sf0001).orderBy("reg").collect()
+    train = [(r["buckets"], r["counts"], r["label"]) for r in rj.labelled(spark, sf0001).where("split = 'train'").collect()]
+    assert [r["reg"] for r in sweep] == list(rj.SWEEP_REGS)
+    assert [r["objective"] for r in sweep] == sorted(r["objective"] for r in sweep)
+    assert all(r["objective"] <= 1.01 * _optimum(train, r["reg"]) for r in sweep if r["reg"] >= 0.01)
+
+
+def test_fit_is_bounded(spark):
+    df = spark.range(4000).selectExpr("id as line_id", "double(id % 2) as label", "array(int(id % 2)) as buckets", "array(1d) as counts")
+    assert svm.train(df, num_buckets=2, fit_rows=400).weights[1] > 0
