@@ -9,13 +9,16 @@ documents that agree in a band are candidates.
 
 Equal texts are collapsed first.  In each band's bucket documents are compared
 with the bucket's first document, and with the first one that also agrees in the
-next band, so a bucket of any size gives candidates in proportion, not pairs.
-Candidates are verified by their exact weighted Jaccard similarity; verified
-links make classes.
+next band, by their exact weighted Jaccard similarity; verified links make
+classes.  That settles most buckets with candidates in proportion to their size.
+Where a bucket's documents are still in several classes, every document is
+compared with those outside its class, until no two candidates that are similar
+are left apart.
 """
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +35,8 @@ BUCKETS = 1 << 16
 #: Sets of random draws per band; a shingle takes the one that its hash names.
 DRAWS = 1 << 14
 BLOCK = 100_000
+#: Bytes of shingles up to which a bucket is compared in one piece.
+PIECE = 1 << 22
 
 
 def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -126,10 +131,51 @@ def weighted_jaccard(a: np.ndarray, b: np.ndarray, idf: np.ndarray) -> float:
     return shared / (total - shared)
 
 
+def joining(classes: np.ndarray, bags: list[np.ndarray], idf: np.ndarray, similar: float) -> list[tuple[int, int]]:
+    """Links between similar texts that join all classes which such links connect.
+
+    Every text leads once against those outside its class, the newly linked ones
+    first; a class whose texts have all led is done with and meets no later one."""
+    sizes = np.array([bag.shape[1] for bag in bags])
+    marks, times = np.concatenate(bags, axis=1)
+    names, at, found_in = np.unique(marks, return_inverse=True, return_counts=True)
+    weight, owner = idf[names % BUCKETS].astype(float), np.repeat(np.arange(len(bags)), sizes)
+    total = np.bincount(owner, times * weight[at], len(bags))
+    # the texts of each shingle, one shingle after the other
+    order = np.argsort(at, kind="stable")
+    holders, held, starts, ends = owner[order], times[order], np.cumsum(found_in) - found_in, np.cumsum(sizes)
+
+    def like(i: int) -> np.ndarray:
+        own = slice(ends[i] - sizes[i], ends[i])
+        n = found_in[at[own]]
+        rows = np.repeat(starts[at[own]] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        both = np.minimum(held[rows], np.repeat(times[own], n)) * np.repeat(weight[at[own]], n)
+        shared = np.bincount(holders[rows], both, len(bags))
+        return shared >= similar * (total[i] + total - shared)
+
+    links, classes, left = [], classes.copy(), np.ones(len(bags), bool)
+    while left.any():
+        mine = classes[np.argmax(left)]
+        queue = deque(np.flatnonzero(classes == mine))
+        while queue and (apart := left & (classes != mine)).any():
+            i = queue.popleft()
+            near = np.flatnonzero(like(i) & apart)
+            for j in near[np.unique(classes[near], return_index=True)[1]]:
+                links.append((i, j))
+            joined = np.isin(classes, classes[near])
+            joined[near] = False
+            queue.extendleft(near)
+            queue.extend(np.flatnonzero(joined))
+            classes[joined] = classes[near] = mine
+        left &= classes != mine
+    return links
+
+
 def near_duplicates(docs: DataFrame, key: str, text: Column, similar: float = SIMILAR) -> DataFrame:
     """Per distinct key: key and class_id, the smallest key of its class.
 
-    Classes are what links of a similarity of ``similar`` or more connect.  Texts
+    Classes are what links of a similarity of ``similar`` or more connect, between
+    any two documents that agree in a band.  Texts
     without words are no duplicates of anything; equal texts always are.  Rows
     that repeat a key stand or fall together; null keys are left out."""
     ensure_checkpoint_dir(docs.sparkSession)
@@ -155,9 +201,10 @@ def near_duplicates(docs: DataFrame, key: str, text: Column, similar: float = SI
         sketch, "id long, bands array<long>, bag binary").checkpoint()
 
     both = F.transform("bands", lambda x, i: F.xxhash64(x, F.element_at("bands", (i + 1) % BANDS + 1)))
-    keys = sketches.select("id", F.explode(F.concat("bands", both)).alias("band"))
+    keys = sketches.select("id", F.octet_length("bag").alias("bytes"), F.posexplode(F.concat("bands", both)).alias("at", "band"))
     leaders = keys.groupBy("band").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = keys.join(leaders, "band").where("id > b").select(F.col("id").alias("a"), "b").distinct()
+    met = keys.join(leaders, "band").where("id > b").checkpoint()
+    pairs = met.select(F.col("id").alias("a"), "b").distinct()
     bag = sketches.select("id", "bag")
 
     def verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -170,6 +217,30 @@ def near_duplicates(docs: DataFrame, key: str, text: Column, similar: float = SI
              .join(bag.select(F.col("id").alias("a"), F.col("bag").alias("bag_a")), "a")
              .mapInPandas(verified, "a long, b long"))
     roots = components(links.union(copies.where("a > b")))
+
+    # buckets of several classes, without the first document, which has met all
+    # others; of buckets with the same documents one is enough
+    classed = (met.where(F.col("at") < BANDS).join(roots.withColumnRenamed("node", "id"), "id", "left")
+               .select("band", "id", "bytes", F.coalesce("root", "id").alias("class")))
+    apart = (classed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.sum("bytes").alias("size"),
+                                         F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("ids"))
+             .where("low < high").groupBy("n", "ids", "size").agg(F.min("band").alias("band")))
+    # a large bucket is dealt into parts, and every two parts meet in one piece
+    parts = F.ceil(F.col("size") / PIECE).cast("int")
+    dealt = (classed.join(apart.select("band", parts.alias("parts")), "band")
+             .withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).where("parts = 1 or part != other")
+             .select("band", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "id", "class"))
+
+    def joined(piece: pd.DataFrame) -> pd.DataFrame:
+        bags = [np.frombuffer(x, np.uint32).reshape(2, -1) for x in piece["bag"]]
+        found = np.array(joining(piece["class"].to_numpy(), bags, idf, similar), np.int64).reshape(-1, 2)
+        ids = piece["id"].to_numpy()
+        return pd.DataFrame({"a": ids[found[:, 0]], "b": ids[found[:, 1]]})
+
+    more = dealt.join(bag, "id").groupBy("band", "low", "high").applyInPandas(joined, "a long, b long").checkpoint()
+    if not more.isEmpty():
+        roots = components(roots.select("node", "root").union(more).toDF("a", "b"))
     ids = docs.select(key).distinct()
     return ids.join(roots.withColumnRenamed("node", key), key, "left").select(
         key, F.coalesce("root", key).alias("class_id"))

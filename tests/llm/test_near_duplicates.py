@@ -75,3 +75,48 @@ def test_classes(table):
     assert {i: found[i] for i in group} == {i: first[g] for i, g in group.items()}
     assert [found[n + i] - n for i in range(7)] == [0, 1, 2, 3, 3, 5, 6] and len(found) == n + 7
     assert nd.near_duplicates(table([]), "doc_id", F.col("text")).count() == 0
+
+
+@pytest.mark.parametrize("piece", [nd.PIECE, 40_000])
+def test_edited_copies_of_a_late_original_are_one_class(table, monkeypatch, piece):
+    # all shingles weigh the same, as in a corpus that fills all counters
+    monkeypatch.setattr(nd, "rarity", lambda docs, text: np.ones(nd.BUCKETS, np.float32))
+    monkeypatch.setattr(nd, "PIECE", piece)
+    pick = random.Random(4)
+    own, rows = [f"w{i}" for i in range(104)], []
+    for i in range(400):
+        copy = list(own)
+        copy[pick.randrange(5, 50)], copy[pick.randrange(55, 99)] = f"x{i}", f"y{i}"
+        rows.append((i, " ".join(copy)))
+    rows.append((400, " ".join(own)))
+    assert nd.weighted_jaccard(*(np.stack(nd._counted(*nd.shingles([rows[i][1]]))[:2]).astype(np.uint32) for i in (0, 400)),
+                               np.ones(nd.BUCKETS)) > 0.8
+    found = nd.near_duplicates(table([(*row, "s") for row in rows]), "doc_id", F.col("text")).collect()
+    assert len(found) == 401 and {r.class_id for r in found} == {0}
+
+
+def test_joining_links_what_all_pairs_would():
+    pick = random.Random(5)
+    texts = []
+    for _ in range(12):
+        text = pick.choices("abcdefgh", k=60)
+        for _ in range(pick.randrange(1, 12)):
+            text = list(text)
+            text[pick.randrange(60)] = pick.choice("abcdefgh")
+            texts.append(" ".join(text))
+    pick.shuffle(texts)
+    marks, times, sizes = nd._counted(*nd.shingles(texts))
+    bags = [np.stack([marks[b - n:b], times[b - n:b]]).astype(np.uint32) for b, n in zip(np.cumsum(sizes), sizes, strict=True)]
+    idf = np.random.default_rng(6).random(nd.BUCKETS).astype(np.float32) + 1
+
+    def classes(links):
+        root = list(range(len(texts)))
+        for a, b in links:
+            root = [min(root[a], root[b]) if r in (root[a], root[b]) else r for r in root]
+        return root
+
+    pairs = [(i, j) for i in range(len(texts)) for j in range(i) if nd.weighted_jaccard(bags[i], bags[j], idf) >= 0.7]
+    for known in ([], pairs[::5]):
+        links = nd.joining(np.array(classes(known)), bags, idf, 0.7)
+        assert set(links) <= {*pairs, *((j, i) for i, j in pairs)}
+        assert classes(known + links) == classes(pairs) and 1 < len(set(classes(pairs))) < len(texts)
