@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from postlens.llm import (
     html_text,
+    license_scan,
     line_dedup,
     mixing,
     near_duplicates,
     packing,
+    periodic_runs,
     repetition,
     secret_scan,
+    token_alignment,
     token_counts,
     toxicity,
     vector_search,
@@ -112,3 +115,37 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id").join(found, "doc_id", "left").select(
         "doc_id", F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
         F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"), F.coalesce("removed", F.array().cast("array<int>")).alias("removed"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    found = token_alignment.align(documents(spark, data_dir), "doc_id", F.col("text"),
+                                  os.path.join(folder, "byte_bpe_50k.tiktoken"), os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document, its longest one, and what is left without
+    their repeats, the two lists as digests."""
+    found = periodic_runs.periodic_runs(docs, "doc_id", F.col("text"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length",
+        (-F.col("longest.period")).alias("period"), F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences and rights notices in every document."""
+    found = license_scan.licenses(documents(spark, data_dir), "doc_id", F.col("text"))
+    places, notices = F.transform("places", lambda p: p["start"]), F.transform("places", lambda p: p["label"])
+    more = F.transform("found", lambda f: f["label"])
+    score = F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(F.array_max(F.transform("found", lambda f: f["score"])), F.lit(0.0)))
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"), F.array_join(F.array_sort(F.array_distinct(notices)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(notices, more)), ",").alias("labels"), score.alias("score"))
