@@ -43,10 +43,10 @@ class LivePublisher(PartialsWriter):
 
 
 def start_live_report(spark: SparkSession, feed_path: str, out_dir: str, processing_time: str = "1 second",
-                      max_files_per_trigger: int | None = None):
-    """Start the stream; with the same ``out_dir`` it resumes where it stopped."""
+                      max_files_per_trigger: int | None = None, period_s: int = PERIOD_S):
+    """Start the stream; with the same ``out_dir`` and period it resumes where it stopped."""
     return (read_feed_stream(spark, feed_path, max_files_per_trigger).writeStream
-            .foreachBatch(LivePublisher(out_dir)).option("checkpointLocation", f"{out_dir}/_checkpoint")
+            .foreachBatch(LivePublisher(out_dir, period_s)).option("checkpointLocation", f"{out_dir}/_checkpoint")
             .trigger(processingTime=processing_time).start())
 
 
