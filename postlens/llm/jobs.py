@@ -111,8 +111,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of every document that repeat an earlier line of the table."""
     docs = documents(spark, data_dir)
-    found = line_dedup.repeated_lines(docs, "doc_id", F.col("text"))
-    return docs.select("doc_id").join(found, "doc_id", "left").select(
+    found = line_dedup.repeated_lines(docs, "doc_id", F.col("text")).withColumnRenamed("doc_id", "key")
+    return docs.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("key")), "left").select(
         "doc_id", F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
         F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"), F.coalesce("removed", F.array().cast("array<int>")).alias("removed"))
 
