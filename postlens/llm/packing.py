@@ -17,7 +17,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +29,7 @@ POOL = 256
 #: Word encodings a task remembers before it starts afresh.
 MEMORY = 1_000_000
 
-PIECES = ("key long, start long, length long, loss_tokens long, doc_tokens long, "
+PIECES = ("key string, start long, length long, loss_tokens long, doc_tokens long, "
           "sequence_id long, offset long, ids binary")
 
 
@@ -127,9 +126,11 @@ def pack(docs: DataFrame, key: str, text: Column, vocabulary_file: str, prompt:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, names = word_encoder(vocabulary_file), [x.split()[0] for x in PIECES.split(", ")]
-        packer = _Packer((max_tokens, max_segments, max_loss_tokens), TaskContext.get().partitionId() << 33)
+        packer = _Packer((max_tokens, max_segments, max_loss_tokens), 0)
         end, out = END_ID.to_bytes(4, "little"), []
         for batch in batches:
+            if not packer.sequence and len(batch):
+                packer.sequence = int(batch["part"].iloc[0]) << 33
             for at in range(0, len(batch), 500):
                 part = batch[at:at + 500]
                 prompts = encode(list(part["prompt"])) if prompted else [b""] * len(part)
@@ -144,6 +145,10 @@ def pack(docs: DataFrame, key: str, text: Column, vocabulary_file: str, prompt:
         yield pd.DataFrame(out, columns=names)
 
     none = F.lit("")
-    return docs.select(F.col(key).alias("key"), F.coalesce(text, none).alias("text"),
-                       (none if prompt is None else F.coalesce(prompt, none)).alias("prompt")
-                       ).mapInPandas(run, PIECES).withColumnRenamed("key", key)
+    # keys travel as text, as pandas rounds numbers beside nulls; a task may compute several
+    # partitions, so sequences are numbered by the partition of the rows
+    return docs.select(F.col(key).cast("string").alias("key"), F.coalesce(text, none).alias("text"),
+                       (none if prompt is None else F.coalesce(prompt, none)).alias("prompt"),
+                       F.spark_partition_id().alias("part")
+                       ).mapInPandas(run, PIECES).withColumn("key", F.col("key").cast(docs.schema[key].dataType)
+                                                             ).withColumnRenamed("key", key)

@@ -135,5 +135,7 @@ def token_counts(docs: DataFrame, key: str, text: Column, vocabulary_file: str)
                 yield pd.DataFrame({"key": part["key"], "n_pretokens": list(map(len, parts)),
                                     "n_tokens": [sum(map(known.__getitem__, p)) for p in parts]})
 
-    return (docs.select(F.col(key).alias("key"), text.alias("text"))
-            .mapInPandas(run, "key long, n_pretokens long, n_tokens long").withColumnRenamed("key", key))
+    # keys travel as text, as pandas rounds numbers beside nulls
+    return (docs.select(F.col(key).cast("string").alias("key"), text.alias("text"))
+            .mapInPandas(run, "key string, n_pretokens long, n_tokens long")
+            .withColumn("key", F.col("key").cast(docs.schema[key].dataType)).withColumnRenamed("key", key))

@@ -10,9 +10,8 @@ frequencies; the segments' summed evidence against it, less the document's
 length, is the document's measure, and a logistic curve fitted on training rows
 turns that into a probability.
 
-The model is fitted on at most ``FIT_ROWS`` labelled rows, chosen by a hash, and
-has at most ``MAX_STEMS`` stems; both bounds hold for data of any size.  Scoring
-reads every document once and shuffles nothing.
+The model is fitted on at most ``FIT_ROWS`` labelled rows, chosen by a hash, which
+also bounds its stems.  Scoring reads every document once and shuffles nothing.
 """
 
 from __future__ import annotations
@@ -27,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FIT_ROWS, MAX_STEMS = 20_000, 20_000
+FIT_ROWS = 20_000
 #: Lengths at which words are cut to stems; a word counts as its longest toxic stem.
 STEMS = (4, 5, 6, 7, 8)
 #: Words in the prior; standard deviations by which a stem's toxic occurrences must
@@ -122,7 +121,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str, text: str, toxic: str) ->
     surplus = (F.col("bad") - F.col("n") * rate) / F.sqrt(F.col("n") * rate * (1 - rate))
     gains = (stems.select("stem", "n", "bad", odds.alias("odds"), surplus.alias("z"))
              .where((F.col("z") > SIGNIFICANT) & (F.col("odds") > CLEAR))
-             .orderBy(F.desc("z"), "stem").limit(MAX_STEMS).collect())
+             .orderBy("stem").collect())
     model = Model({r.stem: r.odds for r in gains})
     if not gains:
         return model
@@ -168,5 +167,7 @@ def toxicity(docs: DataFrame, key: str, text: Column, model: Model) -> DataFrame
                 "score": [model.score(model.evidence(*x)) for x in found],
                 "passages": [[{"start": a, "end": b, "score": s} for a, b, s in x[1]] for x in found]})
 
-    schema = "key long, score double, passages array<struct<start:int,end:int,score:double>>"
-    return docs.select(F.col(key).alias("key"), text.alias("text")).mapInPandas(run, schema).withColumnRenamed("key", key)
+    schema = "key string, score double, passages array<struct<start:int,end:int,score:double>>"
+    # keys travel as text, as pandas rounds numbers beside nulls
+    return (docs.select(F.col(key).cast("string").alias("key"), text.alias("text")).mapInPandas(run, schema)
+            .withColumn("key", F.col("key").cast(docs.schema[key].dataType)).withColumnRenamed("key", key))

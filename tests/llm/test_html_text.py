@@ -5,6 +5,8 @@ from postlens.llm.html_text import extract, main_text
 
 LONG = "This is the first sentence of the story and it is here for the reader to see what was on the page."
 ODD = "Zqx vrtl mnop krst. " * 8
+RUSSIAN = "Это первое предложение рассказа, и оно стоит здесь, чтобы читатель увидел весь текст страницы."
+JAPANESE = "これは物語の最初の文であり、読者がこのページの本文を読めるようにここに置かれています。"
 
 
 @pytest.mark.parametrize(("html", "text"), [
@@ -21,6 +23,15 @@ ODD = "Zqx vrtl mnop krst. " * 8
     (f"<div class='ad'>{LONG}</div><form>{LONG}</form><div id=cookie-notice>{LONG}</div><p>{LONG}</p>", LONG),
     (f"<article><p>a  &amp;\n b&lt;i&gt; <b>c</b>d<br>e</p><style>p</style><!-- {LONG} --></article>", "a & b<i> cd e"),
     (f"<article><p><b>{LONG}<br><p>Next.</article></div></p>", f"{LONG}\nNext."),
+    # notices, adverts and hidden text in paragraphs
+    (f"<p class=advert>{LONG}<p>{LONG}</p><p class='cookie-notice'>{LONG}</p><p hidden>{LONG}</p>"
+     f"<div style='display: none'>{LONG}</div><p class='ad'>{LONG}<div>{LONG}</div>", f"{LONG}\n{LONG}"),
+    # names that only hold such a word
+    (f"<div class='layout has-sidebar'><div class='post no-comments'><p>{LONG}</p></div><div class=sidebar>{LONG}</div></div>", LONG),
+    (f"<div class='promo'><article><p>{LONG}</p></article></div><div class='ad-slot'>{LONG}</div>", LONG),
+    (f"<article><p>{LONG}</p></article><div class='comments-area'><article>{LONG}</article></div>", LONG),
+    (f"<ul><li><a href=x>Меню</a></ul><div><p>{RUSSIAN}</p><p>Да.</p></div><footer>{RUSSIAN}</footer>", f"{RUSSIAN}\nДа."),
+    (f"<nav>{JAPANESE}</nav><div><p>{JAPANESE}</p></div>", JAPANESE),
 ])
 def test_main_text(html, text):
     assert main_text(html) == text

@@ -59,3 +59,15 @@ def test_every_id_lies_in_one_piece_and_no_limit_is_passed(table, vocabulary, wh
 
 def test_an_empty_table(table, vocabulary):
     assert packing.pack(table([]), "doc_id", F.col("text"), vocabulary).collect() == []
+
+
+def test_partitions_of_one_task_share_no_sequence_and_keys_stay_exact(spark, vocabulary):
+    large = 2**60 + 1
+    rows = [(large + i if i % 7 else None, "some words " * (i % 90)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    pieces = packing.pack(docs, "doc_id", F.col("text"), vocabulary).coalesce(1).collect()
+    used = defaultdict(int)
+    for p in pieces:
+        used[p.sequence_id] += p.length
+    assert max(used.values()) <= 2048
+    assert {p.doc_id for p in pieces} == {k for k, _ in rows}
