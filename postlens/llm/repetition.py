@@ -7,7 +7,7 @@ are united.  A document fails if the spans cover too much of it or if one repeat
 is too long.  Suffixes whose first window is unique share no repeat and are left
 out of the sort, which keeps clean text cheap.
 
-Documents are independent: tasks read rows, sort blocks of about a million words
+Documents are independent: tasks read rows, sort blocks of some hundred thousand words
 with numpy, and shuffle nothing.
 """
 
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 5
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 300_000
 SYMBOLS = b"#*$%&|<>"
 
 MEASURES = ("key long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
