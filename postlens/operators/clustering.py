@@ -9,12 +9,17 @@ for data far larger than one machine:
    sample in the driver (numpy), where a restart costs microseconds instead
    of a pass over the data.  A single k-means|| start often settles in a poor
    local minimum; many cheap restarts avoid that.
-3. *Refinement.*  The best few seeds are refined by Lloyd iterations over
+3. *Cells.*  One pass sums up all points in a grid of at most ``GRID * GRID``
+   cells.  A cell whose whole extent is nearest to one centre is settled: its sums
+   stand for its points.  Only points of the cells on the borders between clusters
+   are read again, up to ``BORDER_POINTS`` of them for each set of centres, and the
+   iterations run on sums and border points in the driver.
+4. *Refinement.*  The cheapest solution goes through Lloyd iterations over
    all points in Spark: each iteration assigns every point to its nearest
    centre with a generated expression and aggregates per cluster (partial
-   aggregation, k rows back).  Iteration stops when no centre moves or after
-   ``MAX_ITER`` rounds, so every centre is the mean of its points.  The
-   refined solution with the lowest cost wins.
+   aggregation, k rows back).  Iteration stops when no centre moves, so every
+   centre is the mean of its points; after step 3 that mostly takes one or two
+   passes.  A fit that has not settled after ``MAX_ITER`` rounds says so.
 
 Clusters are numbered 0..k-1 by ascending centre x, then y, so results do
 not depend on seeds or partitioning.
@@ -22,10 +27,12 @@ not depend on seeds or partitioning.
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark import StorageLevel
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +45,11 @@ SAMPLE_POINTS = 20_000
 SEED_POINTS = 3_000
 RESTARTS = 30
 REFINED = 3
+# Columns and rows of the grid, and the points read again for one set of centres at most.
+GRID = 128
+BORDER_POINTS = 50_000
+# Times that border points are read, as moving centres reach other cells.
+BORDER_READS = 3
 # Centres closer than this (in degrees) to the previous round count as unmoved.
 MOVE_TOL = 1e-9
 
@@ -110,17 +122,20 @@ def _weighted_sample(points: DataFrame) -> np.ndarray:
 
 def _lloyd(pts: np.ndarray, w: np.ndarray, c: np.ndarray) -> tuple[float, np.ndarray]:
     """Weighted Lloyd iterations on sampled points; returns (cost, centres)."""
+    def nearest_of(c):
+        d2 = np.stack([(pts[:, 0] - x) ** 2 + (pts[:, 1] - y) ** 2 for x, y in c])
+        lab = d2.argmin(0)
+        return lab, d2[lab, np.arange(len(pts))]
+
     for _ in range(MAX_ITER):
-        lab = ((pts[:, None, :] - c[None]) ** 2).sum(-1).argmin(1)
-        sums = np.zeros_like(c)
-        np.add.at(sums, lab, pts * w[:, None])
+        lab, _ = nearest_of(c)
         cnt = np.bincount(lab, weights=w, minlength=len(c))
+        sums = np.stack([np.bincount(lab, weights=w * pts[:, i], minlength=len(c)) for i in (0, 1)], 1)
         new = np.where(cnt[:, None] > 0, sums / np.maximum(cnt, 1e-300)[:, None], c)
         if np.allclose(new, c, rtol=0, atol=MOVE_TOL):
             break
         c = new
-    lab = ((pts[:, None, :] - c[None]) ** 2).sum(-1).argmin(1)
-    return float((w * ((pts - c[lab]) ** 2).sum(1)).sum()), c
+    return float(w @ nearest_of(c)[1]), c
 
 
 def _seedings(summary: np.ndarray, k: int, restarts: int, rng,
@@ -152,6 +167,59 @@ def _seedings(summary: np.ndarray, k: int, restarts: int, rng,
     return sorted(polished, key=lambda t: t[0])
 
 
+def _in_cells(points: DataFrame, summary: np.ndarray) -> DataFrame:
+    """Points with their cell in a grid that follows the sample's density."""
+    edges = [[-np.inf, *np.unique(np.quantile(summary[:, i], np.linspace(0, 1, GRID + 1)[1:-1])).tolist(), np.inf]
+             for i in (1, 2)]
+    cells = Bucketizer(splitsArray=edges, inputCols=["x", "y"], outputCols=["across", "down"]).transform(points)
+    return cells.select("x", "y", (F.col("across") * GRID + F.col("down")).cast("int").alias("cell"))
+
+
+def _settled(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Which cells (x, y, lowest and highest x, y) are nearest to one centre in every
+    corner.  The difference of two squared distances is linear, so corners decide."""
+    own = centres[((cells[:, None, :2] - centres[None]) ** 2).sum(-1).argmin(1)]
+    out = np.ones(len(cells), bool)
+    for other in centres:
+        slope = 2 * (other - own)
+        far = np.where(slope > 0, cells[:, 4:6], cells[:, 2:4])
+        worst = (slope * far).sum(1) + (own**2).sum(1) - (other**2).sum()
+        out &= (worst < 0) | (own == other).all(1)
+    return out
+
+
+def _settle(points: DataFrame, starts: list[np.ndarray]) -> list[tuple[float, np.ndarray]]:
+    """Iterate each set of centres on the cells' sums and its border points; returns
+    costs and centres.  Cells with more points than fit count as their mean."""
+    rows = points.groupBy("cell").agg(
+        F.avg("x"), F.avg("y"), F.min("x"), F.min("y"), F.max("x"), F.max("y"), F.count(F.lit(1)),
+        (F.var_pop("x") + F.var_pop("y")) * F.count(F.lit(1))).collect()
+    table = np.array(rows, dtype=float)
+    ids, cells, n, inner = table[:, 0], table[:, 1:7], table[:, 7], table[:, 8]
+    fits = [(np.inf, c) for c in starts]
+    known: dict[int, np.ndarray] = {}
+    opened = [np.zeros(len(cells), bool) for _ in starts]
+    for read in range(BORDER_READS):
+        for i, (_, c) in enumerate(fits):
+            border = opened[i] | ~_settled(cells, c)
+            small = np.flatnonzero(border)[np.argsort(n[border], kind="stable")]
+            opened[i] = np.isin(np.arange(len(cells)), small[np.cumsum(n[small]) <= BORDER_POINTS])
+        wanted = [int(ids[i]) for i in np.flatnonzero(np.any(opened, axis=0)) if int(ids[i]) not in known]
+        if wanted:
+            listed = points.sparkSession.createDataFrame([(i,) for i in wanted], "cell int")
+            found = points.join(F.broadcast(listed), "cell").toPandas()
+            known.update({k: g[["x", "y"]].to_numpy() for k, g in found.groupby("cell")})
+        elif read:
+            break
+        for i, (_, c) in enumerate(fits):
+            single = [known[int(k)] for k in ids[opened[i]]]
+            pts = np.concatenate([cells[~opened[i], :2], *single])
+            w = np.concatenate([n[~opened[i]], np.ones(len(pts) - (~opened[i]).sum())])
+            cost, c = _lloyd(pts, w, c)
+            fits[i] = (cost + inner[~opened[i]].sum(), c)
+    return fits
+
+
 def _refine_many(points: DataFrame, starts: list[np.ndarray],
                  max_iter: int) -> list[tuple[np.ndarray, float, int, int]]:
     """Lloyd iterations over all points for several centre sets at once.
@@ -192,17 +260,19 @@ def _refine_many(points: DataFrame, starts: list[np.ndarray],
             costs[j] = sum(r["d2"] for r in mine)
             rounds[j] = it
             smallest[j] = min(r["n"] for r in mine)
-            cands[j] = new
-            if moved <= MOVE_TOL and not empty:
-                done[j] = True
+            done[j] = moved <= MOVE_TOL and not empty
+            if done[j] or it < max_iter:
+                cands[j] = new
+            else:
+                warnings.warn(f"k-means with {len(c)} centres still moved after {max_iter} rounds", stacklevel=2)
     return [(np.array(c), costs[j], rounds[j], smallest[j]) for j, c in enumerate(cands)]
 
 
 def fit_many(points: DataFrame, ks, max_iter: int = MAX_ITER, seed: int = SEED,
              restarts: int = RESTARTS, refined: int = REFINED) -> dict[int, GeoClusters]:
     """Fit k centres to ``points(x, y)`` for each k, sharing one
-    sample and refining every candidate in the same passes."""
-    pts = points.select("x", "y").persist(StorageLevel.MEMORY_AND_DISK)
+    sample and refining all of them in the same passes."""
+    pts = cells = points.select("x", "y").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         summary = _weighted_sample(pts)
         if len(summary) == 0:
@@ -213,8 +283,13 @@ def fit_many(points: DataFrame, ks, max_iter: int = MAX_ITER, seed: int = SEED,
             for _, start in _seedings(summary, k, restarts, rng, refined):
                 owners.append(k)
                 starts.append(start)
-        refined_sets = _refine_many(pts, starts, max_iter)
+        cells = _in_cells(pts, summary).persist(StorageLevel.MEMORY_AND_DISK)
+        settled = _settle(cells, starts)
+        best = {k: min((s for s, o in zip(settled, owners) if o == k), key=lambda s: s[0])[1] for k in ks}
+        owners = list(best)
+        refined_sets = _refine_many(pts, list(best.values()), max_iter)
     finally:
+        cells.unpersist()
         pts.unpersist()
     result = {}
     for k, (centres, cost, rounds, smallest) in zip(owners, refined_sets):

@@ -68,7 +68,7 @@ class GeoClustering:
     """Parsed lines, the clustering and the assigned points of one run.
 
     ``model_dir`` names a saved model to assign points with.  Without one a model is
-    fitted and saved in a new folder, which ``model_dir`` then names."""
+    fitted and saved in a new folder, which ``model_dir`` then names and which is printed."""
 
     def __init__(self, spark: SparkSession, data_dir: str, k: int = cl.K, model_dir: str | None = None):
         self.spark = spark
@@ -78,6 +78,7 @@ class GeoClustering:
         self.model_dir = model_dir or fresh_dir(spark, "kmeans-model")
         if not model_dir:
             cl.fit_clusters(self.points, k).save(spark, self.model_dir)
+            print(f"k-means model: {self.model_dir}")
         self.clusters = cl.load_clusters(spark, self.model_dir)
         self.assigned = self.clusters.assign(self.points)
 
@@ -165,6 +166,7 @@ def spam_flag_fill(spark, data_dir, model_dir=None):
     if not model_dir:
         model_dir = fresh_dir(spark, "spam-model")
         svm.train(flagged.where("split = 'train'")).save(spark, model_dir)
+        print(f"spam model: {model_dir}")
     model = svm.load_model(spark, model_dir)
     tested = svm.score(model, flagged.where("split = 'test'")).select("label", "margin", "prediction").persist()
     c = svm.confusion(tested).first()
@@ -178,12 +180,16 @@ def spam_flag_fill(spark, data_dir, model_dir=None):
 def geo_cluster_report(spark, data_dir, out_dir=None):
     """Raw lines to clusters: every point's message with its cluster, sorted
     by cluster then line id.  Also writes the rejected lines, the centres
-    with sizes and the total cost under ``out_dir`` (by default a new folder)."""
+    with sizes and the total cost under ``out_dir`` (by default a new folder), and
+    prints the number of rejected lines, the cost and the folder."""
     run = GeoClustering(spark, data_dir)
     out = out_dir or fresh_dir(spark, "geo-cluster-report")
     geo.geo_non_points(_lines(spark, data_dir)).write.parquet(f"{out}/rejected")
     run.centres().write.parquet(f"{out}/centres")
     cl.cost(run.assigned).write.parquet(f"{out}/cost")
+    total = spark.read.parquet(f"{out}/cost").first()
+    print(f"{spark.read.parquet(f'{out}/rejected').count()} lines rejected; {total['points']} points in "
+          f"{run.clusters.k} clusters, cost {total['cost']}; report: {out}")
     listing = global_rank(run.assigned.select("line_id", "last_field", "cluster"),
                           ["cluster", "line_id"])
     return listing.select("line_id", "last_field", "cluster", "rank")

@@ -37,18 +37,22 @@ class SentimentRun:
     """One run: features, the model and scored evaluated rows.
 
     ``model_dir`` names a saved model to score with.  Without one a model is trained
-    and saved in a new folder, which ``model_dir`` then names."""
+    and saved in a new folder, which ``model_dir`` then names and which is printed.  The
+    scored rows are written once under the checkpoint root; nothing stays cached."""
 
     def __init__(self, spark: SparkSession, data_dir: str, reg: float = svm.REG, model_dir: str | None = None):
         self.spark = spark
         self.reg = reg
-        self.reviews = labelled(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
         self.model_dir = model_dir or fresh_dir(spark, "svm-model")
-        if not model_dir:
-            svm.train(self.reviews.where(F.col("split") == "train"), reg).save(spark, self.model_dir)
-        self.model = svm.load_model(spark, self.model_dir)
-        self.evaluated = svm.score(self.model, rv.evaluated(self.reviews)).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        reviews = labelled(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if not model_dir:
+                svm.train(reviews.where(F.col("split") == "train"), reg).save(spark, self.model_dir)
+                print(f"sentiment model: {self.model_dir}")
+            self.model = svm.load_model(spark, self.model_dir)
+            self.evaluated = written(svm.score(self.model, rv.evaluated(reviews)), "evaluated-reviews")
+        finally:
+            reviews.unpersist()
 
     def metrics(self) -> DataFrame:
         """Per scope ('evaluated', 'test'): class counts, confusion and AUROC."""
@@ -199,12 +203,17 @@ def svm_reg_sweep(spark, data_dir, regs=SWEEP_REGS):
 
 def sentiment_report(spark, data_dir, out_dir=None):
     """Raw sentences to predictions: returns every evaluated review with its
-    prediction; prints the first 100 of them and writes the rejected lines, the
-    metrics per scope and the weights under ``out_dir`` (by default a new folder)."""
+    prediction; prints the first 100 of them, the areas under the ROC curve and the
+    number of rejected lines, and writes the rejected lines, the metrics per scope and
+    the weights under ``out_dir`` (by default a new folder)."""
     run = SentimentRun(spark, data_dir)
     out = out_dir or fresh_dir(spark, "sentiment-report")
     rv.review_rejects(_lines(spark, data_dir)).write.parquet(f"{out}/rejected")
-    run.metrics().write.parquet(f"{out}/metrics")
+    metrics = run.metrics()
+    metrics.write.parquet(f"{out}/metrics")
+    print(f"{spark.read.parquet(f'{out}/rejected').count()} lines rejected; report: {out}")
+    for r in metrics.collect():
+        print(f"{r['scope']} reviews: AUROC {r['auroc']} by prediction, {r['auroc_margin']} by margin")
     run.sample().show(SAMPLE_ROWS, truncate=False)
     run.model.weights_frame(spark).write.parquet(f"{out}/model")
     return run.evaluated.select("line_id", "sentence", "label", "prediction", "in_test")

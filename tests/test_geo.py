@@ -223,3 +223,31 @@ def test_spam_flags_come_from_a_saved_model(spark, tmp_path):
                           "line_id long, source_file string, line_no long, line string").write.parquet(f"{tmp_path}/geo_lines.parquet")
     got = {r["line_id"]: (r["message"], r["predicted_spam"]) for r in gj.spam_flag_fill(spark, str(tmp_path)).collect()}
     assert got == {200: ("now win", 1), 201: ("you see", 0), 202: ("   ", 0)}
+
+
+def test_a_fit_that_still_moves_says_so(spark):
+    rng = np.random.default_rng(4)
+    points = spark.createDataFrame(rng.random((500, 2)).tolist(), "x double, y double")
+    with pytest.warns(UserWarning, match="still moved after 1 rounds"):
+        (centres, cost, _, _), = cl._refine_many(points, [np.array([[0.1, 0.1], [0.2, 0.1]])], 1)
+    pts = np.array(points.collect())
+    assert cost == pytest.approx(((pts[:, None] - centres[None]) ** 2).sum(-1).min(1).sum())
+
+
+def test_settled_cells_hold_no_point_of_another_cluster(spark, monkeypatch):
+    monkeypatch.setattr(cl, "GRID", 12)
+    rng = np.random.default_rng(5)
+    pts = np.concatenate([rng.normal(c, 1, (900, 2)) for c in ((0, 0), (4, 1), (1, 5))] + [[[1e6, -3e5]], [[0, 0]] * 50])
+    table = cl._in_cells(spark.createDataFrame(pts.tolist(), "x double, y double"), np.insert(pts, 0, 1, axis=1))
+    (cost, centres), = cl._settle(table, [pts[[0, 1000, 2000, 2700]]])
+    near = ((pts[:, None] - centres[None]) ** 2).sum(-1)
+    assert cost == pytest.approx(near.min(1).sum(), rel=1e-6)
+    assert np.allclose([pts[near.argmin(1) == j].mean(0) for j in range(4)], centres, atol=1e-6)
+
+
+def test_the_report_prints_cost_and_rejected_lines(spark, sf0001, capsys, tmp_path):
+    gj.geo_cluster_report(spark, sf0001, f"{tmp_path}/report")
+    said, total = capsys.readouterr().out, spark.read.parquet(f"{tmp_path}/report/cost").first()
+    rejected = spark.read.parquet(f"{tmp_path}/report/rejected").count()
+    assert f"{rejected} lines rejected; {total['points']} points in 4 clusters, cost {total['cost']}" in said
+    assert "k-means model: " in said and f"report: {tmp_path}/report" in said

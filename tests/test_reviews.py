@@ -250,3 +250,13 @@ def test_reg_sweep_objectives_grow(spark, sf0001):
 def test_fit_is_bounded(spark):
     df = spark.range(4000).selectExpr("id as line_id", "double(id % 2) as label", "array(int(id % 2)) as buckets", "array(1d) as counts")
     assert svm.train(df, num_buckets=2, fit_rows=400).weights[1] > 0
+
+
+def test_the_report_prints_its_quality_and_leaves_nothing_cached(spark, sf0001, capsys, tmp_path):
+    spark.catalog.clearCache()
+    rj.sentiment_report(spark, sf0001, f"{tmp_path}/report").count()
+    said = capsys.readouterr().out
+    for r in spark.read.parquet(f"{tmp_path}/report/metrics").collect():
+        assert f"{r['scope']} reviews: AUROC {r['auroc']} by prediction, {r['auroc_margin']} by margin" in said
+    assert f"{spark.read.parquet(f'{tmp_path}/report/rejected').count()} lines rejected" in said
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
