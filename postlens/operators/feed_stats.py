@@ -47,6 +47,29 @@ def to_windows(df: DataFrame, time_us: str, keys: list[str],
             .withColumn("window_end", to_ts(F.col("window_start_us") + length_s * SECOND_US)))
 
 
+def running_windows(counts: DataFrame, time_us: str, key: str, n: str, length_s: int = LENGTH_S,
+                    slide_s: int = SLIDE_S) -> DataFrame:
+    """Totals of the positive number ``n`` per sliding window and ``key``, as running sums.
+
+    A row adds its number to the first window that holds it and takes it off again in the
+    first that does not.  So each counts twice, however many slides a window spans.  One task
+    adds up a key's changes in order: at most two for each slide of the whole time."""
+    slide = slide_s * SECOND_US
+    pane = F.col(time_us) - F.pmod(F.col(time_us), F.lit(slide))
+    changes = F.array(
+        F.struct((pane - (length_s * SECOND_US - slide)).alias("window_start_us"), F.col(n).alias("change")),
+        F.struct((pane + slide).alias("window_start_us"), (-F.col(n)).alias("change")))
+    in_order = Window.partitionBy(key).orderBy("window_start_us")
+    totals = (counts.select(key, F.inline(changes)).groupBy(key, "window_start_us")
+              .agg(F.sum("change").alias("change"))
+              .select(key, F.sum("change").over(in_order).alias(n), F.col("window_start_us").alias("_from"),
+                      F.lead("window_start_us").over(in_order).alias("_until")))
+    return (totals.where(F.col(n) > 0)
+            .select(key, n, F.explode(F.sequence("_from", F.col("_until") - slide, F.lit(slide))).alias("window_start_us"))
+            .withColumn("window_start", to_ts("window_start_us"))
+            .withColumn("window_end", to_ts(F.col("window_start_us") + length_s * SECOND_US)))
+
+
 # ---------------------------------------------------------------- seconds
 
 def seconds(second_stats: DataFrame) -> DataFrame:
@@ -136,8 +159,7 @@ def pane_tag_counts(second_tags: DataFrame) -> DataFrame:
 
 
 def window_hashtag_counts(second_tags: DataFrame) -> DataFrame:
-    return (to_windows(pane_tag_counts(second_tags), "pane_us", ["tag"],
-                       [F.sum("n").alias("n")])
+    return (running_windows(second_tags, "second_us", "tag", "n")
             .select("window_start", "window_end", "tag", "n"))
 
 

@@ -11,6 +11,7 @@ partition) are combined in one place.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,3 +51,27 @@ def global_rank(df: DataFrame, order: list[str], rank_col: str = "rank",
     return (ranked.withColumn(rank_col, (F.col("_offset") + F.col("_local")
                                           - F.col("_first") + 1).cast("long"))
             .drop("_pid", "_mid", "_local", "_offset", "_first"))
+
+
+def rank_by_ranges(df: DataFrame, key: str, rank_col: str = "rank", group: list[str] | None = None,
+                   ranges: int | None = None) -> DataFrame:
+    """Add ``rank_col``: position 1..n of each row by the number ``key``, restarting within
+    each ``group``, of which there should be few.  ``key`` may not be null or repeat in a group.
+
+    Unlike :func:`global_rank` it keeps no copy of the rows.  The limits of the ranges are
+    chosen once, so a row's range depends on its key alone.  Two scans that read nothing but
+    the keys choose the limits and count the rows of each range; then every range is ranked
+    for itself."""
+    group = group or []
+    n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = F.col(key).cast("double")  # rounding keeps the order
+    limits = df.select(F.percentile_approx(place, [i / n for i in range(1, n)] or [0.5], 100 * n)).first()[0]
+    split = Bucketizer(splits=[float("-inf"), *sorted(set(limits or [0.0])), float("inf")],
+                       inputCol="_place", outputCol="_range")
+    ranged = split.transform(df.withColumn("_place", place)).drop("_place")
+    sizes = ranged.groupBy(*group, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*group, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy(*group, "_range").orderBy(key))
+    return (ranged.withColumn("_inside", inside).join(offsets, [*group, "_range"])
+            .withColumn(rank_col, F.col("_before") + F.col("_inside")).drop("_range", "_inside", "_before"))

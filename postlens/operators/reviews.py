@@ -25,6 +25,8 @@ DELIMITER = "  \t"
 # Seed of the repeatable train/test split and the share of training rows.
 SPLIT_SEED = 6
 TRAIN_PERCENT = 60
+# Words of the fingerprint bitmap, as a power of two: about 16 MB when full.
+FILTER_BITS = 20
 # Spaces and control characters trimmed from a label.
 LABEL_TRIM_RE = r"^[\p{Cc} ]+|[\p{Cc} ]+\z"
 
@@ -112,6 +114,12 @@ def evaluated(reviews: DataFrame) -> DataFrame:
     """Reviews whose (label, bucket counts) equals that of some test row;
     ``in_test`` says whether the row is itself a test row.
 
+    Test rows belong by definition.  A training row is compared with them only if its
+    fingerprint's bit is set in a bitmap of the test rows' fingerprints, and only test rows
+    whose bit a training row shares take part, so few arrays are shuffled.  The bitmap has
+    ``2 ** FILTER_BITS`` words of 64 bits at most.  If it fills up, more rows are compared and
+    the result stays the same.
+
     Test keys are made distinct first, so the semi join probes one row per
     key however many copies a key has; adaptive execution splits skewed
     partitions of the probing side.  Keys compare null-safely: the join still
@@ -119,8 +127,15 @@ def evaluated(reviews: DataFrame) -> DataFrame:
     otherwise push below the feature projection and evaluate on raw lines.
     """
     keys = ["label", "buckets", "counts"]
-    test_keys = (reviews.where(F.col("split") == "test").select(*keys).distinct()
-                 .select(*[F.col(k).alias(f"_t_{k}") for k in keys]))
-    cond = [reviews[k].eqNullSafe(test_keys[f"_t_{k}"]) for k in keys]
-    return (reviews.join(test_keys, cond, "left_semi")
-            .withColumn("in_test", F.col("split") == "test"))
+    test = F.col("split") == "test"
+    marked = (reviews.withColumn("_print", F.xxhash64(*keys))
+              .withColumn("_word", F.col("_print").bitwiseAND((1 << FILTER_BITS) - 1))
+              .withColumn("_bit", F.expr(f"shiftleft(1L, cast(shiftrightunsigned(_print, {FILTER_BITS}) & 63 as int))")))
+    both = F.bit_or(F.when(test, F.col("_bit"))).bitwiseAND(F.bit_or(F.when(~test, F.col("_bit"))))
+    shared = marked.groupBy("_word").agg(both.alias("_both")).where("_both != 0")
+    near = (marked.join(F.broadcast(shared), "_word").where("_both & _bit != 0")
+            .select(*reviews.columns))
+    test_keys = near.where(test).select(*[F.col(k).alias(f"_t_{k}") for k in keys]).distinct()
+    cond = [F.col(k).eqNullSafe(F.col(f"_t_{k}")) for k in keys]
+    return (reviews.where(test).unionByName(near.where(~test).join(test_keys, cond, "left_semi"))
+            .withColumn("in_test", test))

@@ -13,7 +13,7 @@ from postlens.operators import clustering as cl
 from postlens.operators import geo
 from postlens.operators import reviews as rv
 from postlens.operators.feed_stats import top_k
-from postlens.operators.ranking import global_rank
+from postlens.operators.ranking import global_rank, rank_by_ranges
 from postlens.session import fresh_dir, written
 from postlens.sources.tables import read_lines, table_path
 
@@ -58,7 +58,7 @@ def text_line_scan(spark, data_dir):
         return read_lines(spark, table_path(data_dir, name)).select(
             F.lit(source).alias("source"), "line_id", tx.drop_one_cr("line").alias("line"))
     both = scan("geo_lines", "geo").unionByName(scan("review_lines", "review"))
-    return (global_rank(both, ["line_id"], "line_pos", group=["source"])
+    return (rank_by_ranges(both, "line_id", "line_pos", group=["source"])
             .select("source", "line_id", "line_pos", "line"))
 
 

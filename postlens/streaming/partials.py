@@ -193,7 +193,7 @@ class PartialsWriter:
         # pruning skip what it does not read
         shared = len(self.partials) > 1
         if shared:
-            posts = posts.persist()
+            posts = posts.drop("toks").persist()
         try:
             for name, fn in self.partials.items():
                 self.tables.write(name, fn(posts), batch_id)
