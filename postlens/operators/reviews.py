@@ -110,6 +110,11 @@ def split_of(line_id: str, seed: int = SPLIT_SEED,
     return F.when(F.pmod(h.cast("long"), F.lit(100)) < train_percent, "train").otherwise("test")
 
 
+def fold_of(buckets: str, counts: str, folds: int) -> Column:
+    """Fold 0..folds-1 of a review, a fixed function of its token counts."""
+    return F.pmod(F.xxhash64(F.lit("fold"), buckets, counts), F.lit(folds)).cast("int")
+
+
 def evaluated(reviews: DataFrame) -> DataFrame:
     """Reviews whose (label, bucket counts) equals that of some test row;
     ``in_test`` says whether the row is itself a test row.

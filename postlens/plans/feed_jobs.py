@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postlens.operators import feed as fd
 from postlens.operators import feed_analytics as fa
 from postlens.operators import feed_stats as st
+from postlens.operators import reposts
 from postlens.session import fresh_dir, written
 from postlens.sources.tables import read_feed, read_feed_stream, table_path
 from postlens.streaming import landing
@@ -201,6 +202,11 @@ def repost_cascades(spark, data_dir):
     return fa.repost_cascades(_feed(spark, data_dir))
 
 
+def author_influence(spark, data_dir):
+    """Authors by how much they are reposted, above all by influential authors."""
+    return reposts.author_influence(_feed(spark, data_dir))
+
+
 def user_post_stats(spark, data_dir):
     return fa.user_post_stats(_feed(spark, data_dir))
 
@@ -238,6 +244,15 @@ def feed_upsert(spark, data_dir, out_dir=None, files_per_trigger=None, posts_dir
     return written(landing.read_upserted(spark, landed), "posts", posts_dir)
 
 
+def withheld_post_purge(spark, data_dir, out_dir=None, files_per_trigger=None):
+    """Land the feed as a stream, then remove withheld texts from the posts table, also
+    where earlier deliveries and reposts carry them; one row per row removed."""
+    out = out_dir or fresh_dir(spark, "feed-landing")
+    landing.run_landing(spark, table_path(data_dir, "feed_posts"), out, names=["posts", "rejects"],
+                        max_files_per_trigger=files_per_trigger)
+    return landing.purge_withheld(spark, out)
+
+
 def post_stream(spark, data_dir):
     """Ingest the feed as an unbounded stream of landed files into a table
     of ``post_id, arrived_at, text`` with Spark's file sink, whose commit

@@ -4,6 +4,8 @@ predictions and quality metrics, and token statistics."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from postlens.sources.tables import read_lines, table_path
 from postlens.streaming.partials import stream_partials
 
 SAMPLE_ROWS = 100
+# Parts of the reviews that are judged by a model of the others.
+FOLDS = 5
 SWEEP_REGS = (0.001, 0.01, 0.1, 1.0)
 # Least and most tokens of the sentence length bands.
 LENGTH_BANDS = ((0, 4), (5, 9), (10, 14), (15, 19), (20, 39), (40, None))
@@ -100,8 +104,9 @@ def train_test_split(spark, data_dir):
 
 
 def test_set_semi_join(spark, data_dir):
-    reviews = rv.with_features(rv.valid_reviews(_lines(spark, data_dir))).withColumn(
-        "split", rv.split_of("line_id"))
+    """Reviews equal in label and token counts to a test row.  The hashed reviews are
+    written once, since several steps read them."""
+    reviews = written(labelled(spark, data_dir).drop("sentence"), "hashed-reviews")
     return rv.evaluated(reviews).select("line_id", "in_test")
 
 
@@ -141,6 +146,30 @@ def review_length_quality(spark, data_dir, model_dir=None):
                                        "auroc double, auroc_margin double")
 
 
+def review_label_suspects(spark, data_dir):
+    """Reviews whose label is probably wrong: a model that has not seen the text puts it
+    clearly on the other side.
+
+    The reviews are dealt into folds by their token counts, so that equal texts share a fold
+    whatever their labels.  One model for each fold learns from all the others."""
+    reviews = written(rv.with_features(rv.valid_reviews(_lines(spark, data_dir)))
+                      .withColumn("fold", rv.fold_of("buckets", "counts", FOLDS)), "review-folds")
+    judged = []
+    for fold in range(FOLDS):
+        others, own = reviews.where(F.col("fold") != fold), reviews.where(F.col("fold") == fold)
+        if own.isEmpty():
+            continue
+        if others.isEmpty():  # nothing to learn from: no opinion
+            judged.append(own.withColumn("margin", F.lit(0.0)))
+        else:
+            judged.append(svm.score(svm.train(others), own).drop("prediction"))
+    if not judged:
+        judged = [reviews.withColumn("margin", F.lit(0.0))]
+    return reduce(DataFrame.unionByName, judged).select(
+        "line_id", "sentence", "label", "fold", "margin",
+        ((2 * F.col("label") - 1) * F.col("margin") <= -1).alias("suspect"))
+
+
 def token_label_counts(spark, data_dir):
     """Per distinct token: positive and negative reviews holding it, and
     all occurrences.  Each review contributes one entry per occurrence and

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postlens.operators.reposts import leads_to_withheld
+from postlens.session import written
 from postlens.sources.tables import FEED_SCHEMA, read_feed_stream
 from postlens.streaming.batches import BatchTables, read_table
 
@@ -107,3 +109,18 @@ def read_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def read_upserted(spark: SparkSession, out_dir: str) -> DataFrame:
     return merge_upserts(read_table(spark, out_dir, "upserts", UPSERT_SCHEMA))
+
+
+def purge_withheld(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Remove from the landed posts every row whose post is withheld or repeats a withheld
+    one, directly or over other reposts; returns what was removed and why.
+
+    Needs the tables ``posts`` and ``rejects`` and a stopped stream.  Readers see the table
+    as it was or purged, never half.  A second purge finds nothing more to remove."""
+    landed = read_posts(spark, out_dir)
+    rejected = read_rejects(spark, out_dir).select(FEED_COLUMNS)
+    hit = written(leads_to_withheld(landed.unionByName(rejected)), "withheld-posts")
+    removed = written(landed.join(hit, "post_id").select("post_id", "arrived_at", "withheld_id", "steps"), "purged-posts")
+    if not removed.isEmpty():
+        BatchTables(out_dir).replace_table(spark, "posts", landed.join(hit, "post_id", "left_anti").select(FEED_COLUMNS))
+    return removed

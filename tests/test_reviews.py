@@ -260,3 +260,32 @@ def test_the_report_prints_its_quality_and_leaves_nothing_cached(spark, sf0001,
         assert f"{r['scope']} reviews: AUROC {r['auroc']} by prediction, {r['auroc_margin']} by margin" in said
     assert f"{spark.read.parquet(f'{tmp_path}/report/rejected').count()} lines rejected" in said
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+def test_only_fingerprints_in_common_are_compared(spark, monkeypatch):
+    rows = [(i, f"w{i % 40} w{i % 7}" if i % 3 else "", float(i % 2)) for i in range(600)]
+    df = rv.with_features(spark.createDataFrame(rows, "line_id long, sentence string, label double"))
+    df = df.withColumn("split", rv.split_of("line_id"))
+    keys = {r["line_id"]: (r["label"], tuple(r["buckets"]), tuple(r["counts"]), r["split"]) for r in df.collect()}
+    tested = {k[:3] for k in keys.values() if k[3] == "test"}
+    expected = {(i, k[3] == "test") for i, k in keys.items() if k[:3] in tested}
+    for bits in (20, 0):  # 0: one word, which is soon full
+        monkeypatch.setattr(rv, "FILTER_BITS", bits)
+        got = rv.evaluated(df).select("line_id", "in_test").collect()
+        assert len(got) == len(expected) and {tuple(r) for r in got} == expected
+
+
+def test_suspects_are_judged_by_models_that_have_not_seen_them(spark, tmp_path):
+    good, bad = ["fine", "lovely", "great"], ["awful", "dull", "broken"]
+    # made-up reviews; the last three are labelled wrongly
+    lines = [f"{words[i % 3]} {words[(i + i // 3) % 3]} item{i}  \t{label}"
+             for i in range(60) for label, words in ((1, good), (0, bad))]
+    lines += ["fine great lovely great fine  \t0", "great fine lovely fine great  \t0", "awful dull broken dull awful  \t1", "  \t1", "no label"]
+    rows = [(i, "made_up.txt", i, line) for i, line in enumerate(lines)]
+    spark.createDataFrame(rows, "line_id long, source_file string, line_no long, line string").write.parquet(
+        str(tmp_path / "review_lines.parquet"))
+    got = {r["line_id"]: r for r in rj.review_label_suspects(spark, str(tmp_path)).collect()}
+    assert sorted(got) == list(range(124))
+    assert {i for i, r in got.items() if r["suspect"]} == {120, 121, 122}
+    assert (got[120]["fold"], got[120]["margin"]) == (got[121]["fold"], got[121]["margin"])  # equal words
+    assert got[123]["margin"] == 0 and {r["fold"] for r in got.values()} == set(range(5))
