@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm.components import components
+from postlens.llm.shuffles import release
 from postlens.session import ensure_checkpoint_dir
 
 WORDS, SIMILAR = 5, 0.8
@@ -178,7 +179,9 @@ def near_duplicates(docs: DataFrame, key: str, text: Column, similar: float = SI
     any two documents that agree in a band.  Texts
     without words are no duplicates of anything; equal texts always are.  Rows
     that repeat a key stand or fall together; null keys are left out."""
-    ensure_checkpoint_dir(docs.sparkSession)
+    spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
+    release(spark)  # of what made the documents
     docs = docs.where(F.col(key).isNotNull())
     idf = rarity(docs, text)
 
@@ -199,11 +202,13 @@ def near_duplicates(docs: DataFrame, key: str, text: Column, similar: float = SI
     alone = copies.where("a = b").select(F.col("a").alias("id")).distinct()
     sketches = rows.join(alone, "id", "left_semi").mapInPandas(
         sketch, "id long, bands array<long>, bag binary").checkpoint()
+    release(spark)
 
     both = F.transform("bands", lambda x, i: F.xxhash64(x, F.element_at("bands", (i + 1) % BANDS + 1)))
     keys = sketches.select("id", F.octet_length("bag").alias("bytes"), F.posexplode(F.concat("bands", both)).alias("at", "band"))
     leaders = keys.groupBy("band").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
     met = keys.join(leaders, "band").where("id > b").checkpoint()
+    release(spark)
     pairs = met.select(F.col("id").alias("a"), "b").distinct()
     bag = sketches.select("id", "bag")
 
@@ -217,6 +222,7 @@ def near_duplicates(docs: DataFrame, key: str, text: Column, similar: float = SI
              .join(bag.select(F.col("id").alias("a"), F.col("bag").alias("bag_a")), "a")
              .mapInPandas(verified, "a long, b long"))
     roots = components(links.union(copies.where("a > b")))
+    release(spark)
 
     # buckets of several classes, without the first document, which has met all
     # others; of buckets with the same documents one is enough
