@@ -78,3 +78,15 @@ def test_odd_rows(table, spark):
     assert found(table([])) == {}
     texts = spark.createDataFrame([("a\nb\nc", [1]), ("a\nb", []), ("a\nb", None), (None, None), ("a", [0])], "t string, r array<int>")
     assert [r[0] for r in texts.select(line_dedup.without(F.col("t"), F.col("r"))).collect()] == ["a\nc", "a\nb", "a\nb", None, ""]
+
+
+def test_tokens_of_all_lines_are_counted(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"a b c d e f{i}\n\nx\ty  z{i % 3}") for i in range(50)], "doc_id long, text string")
+    rarity, counted = line_dedup._rarity, []
+    monkeypatch.setattr(line_dedup, "_rarity", lambda lines: counted.append(lines.count()) or rarity(lines))
+    assert found(docs)[49] == (2, [2])
+    assert counted == [100]
+    lines = line_dedup._lines(docs, "doc_id", F.col("text"))
+    marks = [m for r in line_dedup._shingled(lines).collect() for m in r.marks]
+    assert len(marks) == 150
+    assert {i for i, often in enumerate(rarity(lines)) if often} == {m % line_dedup.BUCKETS for m in marks}
