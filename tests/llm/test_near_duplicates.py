@@ -120,3 +120,13 @@ def test_joining_links_what_all_pairs_would():
         links = nd.joining(np.array(classes(known)), bags, idf, 0.7)
         assert set(links) <= {*pairs, *((j, i) for i, j in pairs)}
         assert classes(known + links) == classes(pairs) and 1 < len(set(classes(pairs))) < len(texts)
+
+
+def test_only_documents_that_meet_send_their_shingles(table, monkeypatch):
+    text, sent = " ".join(f"w{i}" for i in range(200)), []
+    listed = nd.listed
+    monkeypatch.setattr(nd, "listed", lambda rows, ids, on: sent.append(ids.count()) or listed(rows, ids, on))
+    rows = [(i, " ".join(f"x{i}y{n}" for n in range(50)), "s") for i in range(3, 20)]
+    found = nd.near_duplicates(table([(1, text, "s"), (2, text + " end", "s"), *rows]), "doc_id", F.col("text"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == {1: 1, 2: 1} | {i: i for i in range(3, 20)}
+    assert sent == [2]
