@@ -5,8 +5,11 @@ an exact dual solver for the training objective."""
 from __future__ import annotations
 
 import struct
+import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from postlens import sqltext
@@ -289,3 +292,21 @@ def test_suspects_are_judged_by_models_that_have_not_seen_them(spark, tmp_path):
     assert {i for i, r in got.items() if r["suspect"]} == {120, 121, 122}
     assert (got[120]["fold"], got[120]["margin"]) == (got[121]["fold"], got[121]["margin"])  # equal words
     assert got[123]["margin"] == 0 and {r["fold"] for r in got.values()} == set(range(5))
+
+
+def test_a_fitting_task_holds_flat_arrays(monkeypatch):
+    monkeypatch.setattr(svm, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    n, width = 5000, 8
+    ends = pa.array(range(0, n * width + 1, width), pa.int32())
+    batch = pa.RecordBatch.from_pydict({
+        "row_id": pa.array(range(n)), "y": pa.array([1.0, -1.0] * (n // 2)),
+        "buckets": pa.ListArray.from_arrays(ends, pa.array([i % 97 for i in range(n * width)], pa.int32())),
+        "counts": pa.ListArray.from_arrays(ends, pa.array([1.0] * n * width)), "alpha": pa.array([0.0] * n)})
+    run = svm._local_round(SimpleNamespace(value=np.zeros(97)), svm.REG, n, 1.0, 7)
+    tracemalloc.start()
+    try:
+        rows = [b.num_rows for b in run(iter([batch, batch]))]
+        assert tracemalloc.get_traced_memory()[1] < 2 * n * 60 * width
+    finally:
+        tracemalloc.stop()
+    assert rows == [n, n, 1]
