@@ -3,9 +3,10 @@
 import unicodedata
 from collections import defaultdict
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from postlens.operators.vocabulary import source_vocabulary
+from postlens.operators.vocabulary import source_vocabulary, used_words
 from postlens.plans import document_jobs
 
 
@@ -36,3 +37,15 @@ def test_odd_texts(spark):
 def test_whole_table(spark, sf0001):
     rows = [tuple(r) for r in spark.read.parquet(f"{sf0001}/documents.parquet").select("source", "text").collect()]
     assert _seen(document_jobs.source_vocabulary(spark, sf0001)) == _counted(rows)
+
+
+def test_words_are_passed_on_in_small_batches():
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = [a + b + c for a in letters for b in letters for c in letters[:10]]
+    texts = [" ".join(words[i:i + 20]) for i in range(0, len(words), 10)]
+    sources = [None if i % 3 else "s" for i in range(len(texts))]
+    batch = pa.RecordBatch.from_arrays([pa.array(sources), pa.array(texts)], ["source", "text"])
+    got = list(used_words(7, 100)(iter([batch, batch.slice(0, 0)])))
+    assert max(b.num_rows for b in got) <= 120
+    assert {tuple(r.values()) for b in got for r in b.to_pylist()} == {
+        (s, w) for s, t in zip(sources, texts, strict=True) for w in t.split()}
