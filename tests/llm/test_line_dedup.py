@@ -90,3 +90,11 @@ def test_tokens_of_all_lines_are_counted(spark, monkeypatch):
     marks = [m for r in line_dedup._shingled(lines).collect() for m in r.marks]
     assert len(marks) == 150
     assert {i for i, often in enumerate(rarity(lines)) if often} == {m % line_dedup.BUCKETS for m in marks}
+
+
+def test_texts_are_split_once(spark, monkeypatch):
+    lines, calls = line_dedup._lines, []
+    monkeypatch.setattr(line_dedup, "_lines", lambda *args: calls.append(args) or lines(*args))
+    docs = spark.createDataFrame([(1, "a b c d e f g\nx"), (2, "a b  c d e f g\ny")], "doc_id long, text string")
+    assert found(docs) == {1: (2, []), 2: (2, [0])}
+    assert len(calls) == 1
