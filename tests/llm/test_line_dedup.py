@@ -98,3 +98,20 @@ def test_texts_are_split_once(spark, monkeypatch):
     docs = spark.createDataFrame([(1, "a b c d e f g\nx"), (2, "a b  c d e f g\ny")], "doc_id long, text string")
     assert found(docs) == {1: (2, []), 2: (2, [0])}
     assert len(calls) == 1
+
+
+def test_prefixes_are_the_first_tokens_and_rarely_need_all(spark):
+    pick = random.Random(11)
+    lines = [" ".join(f"w{pick.randrange(500)}" for _ in range(60)) for _ in range(80)] + ["a b c d e f g h", "x y"]
+    docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    rows = line_dedup._shingled(line_dedup._lines(docs, "doc_id", F.col("text"))).collect()
+    common = {m % line_dedup.BUCKETS for r in rows[:5] for m in r.marks[:30]}
+    rarity = bytes(3 if i in common else 0 for i in range(line_dedup.BUCKETS))
+    got = {r.set: r.prefix for r in line_dedup._prefixes(line_dedup._lines(docs, "doc_id", F.col("text")), rarity, 0.8).collect()}
+    low = 0
+    for r in rows:
+        tokens = sorted((4 if m % line_dedup.BUCKETS in common else int(w >= line_dedup.LOW)) << 59 | (m % 2**64) >> 5
+                        for w, m in zip(r.words, r.marks))
+        assert got[r.set] == tokens[:len(tokens) // 5 + 1]
+        low += max(got[r.set]) < 1 << 59
+    assert low > 70
