@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from postlens import session
 from postlens.llm import line_dedup
 
 
@@ -115,3 +116,10 @@ def test_prefixes_are_the_first_tokens_and_rarely_need_all(spark):
         assert got[r.set] == tokens[:len(tokens) // 5 + 1]
         low += max(got[r.set]) < 1 << 59
     assert low > 70
+
+
+def test_prefixes_are_removed_after_use(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "checkpoint_root", lambda spark: str(tmp_path))
+    assert found(spark.createDataFrame([(1, "a b\nc\na b")], "doc_id long, text string")) == {1: (3, [2])}
+    names = {p.name.rsplit("-", 1)[0] for p in (tmp_path / "postlens").iterdir()}
+    assert "line-words" in names and "line-prefixes" not in names
